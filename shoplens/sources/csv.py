@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# A NUL character never occurs in exported text; naming it as the null token
+# leaves unquoted empty fields as the only nulls.
+NOT_A_VALUE = "\u0000"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -31,7 +34,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     return (spark.read.options(**_CSV_OPTIONS)
             .option("multiLine", str(multiline).lower())
             .option("mode", "FAILFAST")
-            .option("nullValue", "")
+            .option("recursiveFileLookup", "true")
+            # Only an unquoted empty field is null; a quoted empty field is "".
+            .option("nullValue", NOT_A_VALUE)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
