@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _new_snapshot_id() -> str:
+def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -32,7 +32,7 @@ def log_path(table: str) -> str:
 
 def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot of ``table`` without making it current."""
-    sid = _new_snapshot_id()
+    sid = new_snapshot_id()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
