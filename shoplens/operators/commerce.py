@@ -29,10 +29,10 @@ def overview_kpis(orders: DataFrame, customers: DataFrame, products: DataFrame,
                   sellers: DataFrame) -> DataFrame:
     """One row: order rows, distinct persons, product rows and seller rows."""
     persons = customers.select("customer_unique_id").where(F.col("customer_unique_id").isNotNull())
-    distinct_persons = persons.distinct().agg(F.count(F.lit(1)).alias("customers"))
-    return (_rows(orders, "orders").crossJoin(distinct_persons)
-            .crossJoin(_rows(products, "products")).crossJoin(_rows(sellers, "sellers"))
-            .select("orders", "customers", "products", "sellers"))
+    distinct_persons = persons.distinct().agg(F.count(F.lit(1))).scalar()
+    return _rows(orders, "orders").select(
+        "orders", distinct_persons.alias("customers"),
+        _rows(products, "n").scalar().alias("products"), _rows(sellers, "n").scalar().alias("sellers"))
 
 
 def monthly_orders(orders: DataFrame) -> DataFrame:
@@ -109,9 +109,8 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     """Payment rows per type and each type's share of all typed payments."""
     counted = (payments.where(F.col("payment_type").isNotNull())
                .groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments")))
-    total = counted.agg(F.sum("payments").alias("_total"))
-    return (counted.crossJoin(total)
-            .select("payment_type", "payments", pct(F.col("payments"), F.col("_total")).alias("share_pct"))
+    total = counted.agg(F.sum("payments")).scalar()
+    return (counted.select("payment_type", "payments", pct(F.col("payments"), total).alias("share_pct"))
             .orderBy(F.desc("payments"), F.asc("payment_type")))
 
 
@@ -187,21 +186,23 @@ def top_selling_products(items: DataFrame, products: DataFrame, translation: Dat
         "items", F.col("_revenue").cast("double").alias("revenue"), "rank").orderBy("rank")
 
 
-def _check(name: str, bad: DataFrame, total: DataFrame) -> DataFrame:
-    return bad.crossJoin(total).select(F.lit(name).alias("check"), "bad_rows", "total_rows")
-
-
 def _repeats(name: str, df: DataFrame) -> DataFrame:
-    total = _rows(df, "total_rows")
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return total.crossJoin(distinct).select(
-        F.lit(name).alias("check"), (F.col("total_rows") - F.col("_distinct")).alias("bad_rows"), "total_rows")
+    """Rows minus distinct rows, from one grouped count of whole rows."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("_distinct")).select(
+        F.lit(name).alias("check"),
+        (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("_distinct")).alias("bad_rows"),
+        F.coalesce(F.col("total_rows"), F.lit(0)).alias("total_rows"))
 
 
 def _orphans(name: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
-    keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
-    bad = child.select(key).join(keys, key, "left_anti")
-    return _check(name, _rows(bad, "bad_rows"), _rows(child, "total_rows"))
+    """Child rows whose key is null or matches no parent key, and all child rows."""
+    keys = (parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
+            .distinct().withColumn("_found", F.lit(True)))
+    matched = child.select(key).join(keys, key, "left")
+    return matched.agg(F.count_if(F.col("_found").isNull()).alias("bad_rows"),
+                       F.count(F.lit(1)).alias("total_rows")).select(
+        F.lit(name).alias("check"), "bad_rows", "total_rows")
 
 
 def catalog_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -209,9 +210,11 @@ def catalog_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     o, c, i = tables["shop_orders"], tables["shop_customers"], tables["order_items"]
     p, pay, r = tables["products"], tables["order_payments"], tables["order_reviews"]
     s, t = tables["sellers"], tables["category_translation"]
-    products_total = _rows(p, "total_rows")
-    named = p.select("product_category_name").where(F.col("product_category_name").isNotNull())
-    untranslated = named.join(t.select("product_category_name"), "product_category_name", "left_anti")
+    names = t.select("product_category_name").distinct().withColumn("_translated", F.lit(True))
+    categories = p.select("product_category_name").join(names, "product_category_name", "left").agg(
+        F.count_if(F.col("product_category_name").isNull()).alias("_null"),
+        F.count_if(F.col("product_category_name").isNotNull() & F.col("_translated").isNull()).alias("_untranslated"),
+        F.count(F.lit(1)).alias("total_rows"))
     checks = [
         _repeats("orders_repeated_rows", o),
         _repeats("items_repeated_rows", i),
@@ -223,9 +226,10 @@ def catalog_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
         _orphans("items_without_seller", i, "seller_id", s),
         _orphans("payments_without_order", pay, "order_id", o),
         _orphans("reviews_without_order", r, "order_id", o),
-        _check("products_null_category",
-               p.agg(F.count_if(F.col("product_category_name").isNull()).alias("bad_rows")), products_total),
-        _check("products_untranslated", _rows(untranslated, "bad_rows"), products_total),
+        categories.select(F.lit("products_null_category").alias("check"), F.col("_null").alias("bad_rows"),
+                          "total_rows"),
+        categories.select(F.lit("products_untranslated").alias("check"), F.col("_untranslated").alias("bad_rows"),
+                          "total_rows"),
     ]
     out = checks[0]
     for ch in checks[1:]:

@@ -41,15 +41,13 @@ def top_class_confusion(predictions: DataFrame, n: int = 10) -> DataFrame:
     """Confusion cells restricted to the n most frequent true classes when there are more than n."""
     counts = confusion_counts(predictions)
     support = counts.groupBy("label").agg(F.sum("n").alias("support"))
-    ranked = support.orderBy(F.desc("support"), F.asc("label"))
-    top = ranked.limit(n).select(F.col("label").alias("c"))
-    n_classes = support.agg(F.count(F.lit(1)).alias("_classes"))
+    top = support.orderBy(F.desc("support"), F.asc("label")).limit(n).select(F.col("label").alias("c"))
+    n_classes = support.agg(F.count(F.lit(1))).scalar()
     top_b = F.broadcast(top)
     restricted = (counts.join(top_b.withColumnRenamed("c", "label"), "label", "left_semi")
                   .join(top_b.withColumnRenamed("c", "prediction"), "prediction", "left_semi"))
-    many = restricted.crossJoin(n_classes).where(F.col("_classes") > n).drop("_classes")
-    few = counts.crossJoin(n_classes).where(F.col("_classes") <= n).drop("_classes")
-    return many.unionByName(few).select("label", "prediction", F.col("n").alias("n_rows"))
+    kept = restricted.where(n_classes > F.lit(n)).unionByName(counts.where(n_classes <= F.lit(n)))
+    return kept.select("label", "prediction", F.col("n").alias("n_rows"))
 
 
 def classification_metrics(predictions: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:

@@ -197,12 +197,13 @@ def value_histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     dtype = df.schema[column].dataType
     v = present_value(column, dtype)
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # Two scalar subqueries: the bounds are computed once and inlined.
+    bounds = vals.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
     lo, hi = F.col("lo"), F.col("hi")
     width = hi - lo
     raw = F.floor(F.lit(float(bins)) * (F.col("v") - lo) / width) + F.lit(1)
     bin_ = F.when(width > 0, F.least(F.lit(bins).cast("bigint"), raw)).otherwise(F.lit(1)).cast("int")
-    counted = (vals.crossJoin(F.broadcast(bounds))
+    counted = (vals.select("v", bounds["lo"].alias("lo"), bounds["hi"].alias("hi"))
                .groupBy(bin_.alias("bin"), "lo", "hi").agg(F.count(F.lit(1)).alias("count")))
     b = F.col("bin").cast("double")
     return counted.select(

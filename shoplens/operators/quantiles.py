@@ -120,8 +120,11 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str] = ()) ->
                           (F.col("q1") - F.lit(1.5) * iqr).alias("_low_fence"),
                           (F.col("q3") + F.lit(1.5) * iqr).alias("_high_fence"))
     v = F.col(value).cast("double")
-    joined = positioned.select(*g, value, _C).join(fences, g) if g else \
-        positioned.select(value, _C).crossJoin(fences)
+    if g:
+        joined = positioned.select(*g, value, _C).join(fences, g)
+    else:
+        one = fences.select(F.struct(*fences.columns).alias("s")).scalar()
+        joined = positioned.select(value, _C, *[one[c].alias(c) for c in fences.columns])
     outside = (v < F.col("_low_fence")) | (v > F.col("_high_fence"))
     return (joined.groupBy(*g, "n", "q1", "median", "q3")
             .agg(F.min(F.when(v >= F.col("_low_fence"), v)).alias("lower_whisker"),
