@@ -207,9 +207,12 @@ def model_settings_sweep(spark: SparkSession, root: str, seed: int = 42,
         rows = features.train_test_split(encoded, test_size, seed).checkpoint(eager=True)
         train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
         forest = fit_forest(train.select("customer_code", "category_code", *KEY), max(sizes), seed, row_key=KEY)
+        shares = forest.tree_shares(test, max(sizes)).checkpoint(eager=True)
         boosters = fit_booster(train, max(sizes), seed, checkpoints=list(sizes))
         for n in sizes:
-            preds = forest_predictions(forest, test, n).unionByName(booster_predictions(boosters[n], test))
+            best = NearestValueForest.most_probable(NearestValueForest.average(shares, n))
+            forest_preds = _labelled(forest.attach_predictions(test, best), FOREST)
+            preds = forest_preds.unionByName(booster_predictions(boosters[n], test))
             metrics = evaluation.classification_metrics(preds).select(
                 "model", F.lit(n).cast("int").alias("n_estimators"),
                 F.lit(float(test_size)).alias("test_size"), "test_rows", "accuracy", "precision", "recall", "f1")

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from shoplens.sources.schemas import CATALOG_TABLES
@@ -25,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()
