@@ -19,7 +19,7 @@ def _tables(spark: SparkSession, root: str, *names: str, fmt: str = "parquet") -
     return read_catalog(spark, root, names, fmt)
 
 
-def _translated(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def translated_items(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     t = _tables(spark, root, "order_items", "products", "category_translation", fmt=fmt)
     return commerce.translate_categories(t["order_items"], t["products"], t["category_translation"])
 
@@ -41,19 +41,19 @@ def orders_by_state(spark: SparkSession, root: str, n: int | None = None) -> Dat
 
 
 def translate_categories(spark: SparkSession, root: str) -> DataFrame:
-    return _translated(spark, root)
+    return translated_items(spark, root)
 
 
 def top_categories(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
-    return commerce.top_categories(_translated(spark, root), n)
+    return commerce.top_categories(translated_items(spark, root), n)
 
 
 def category_price_stats(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return commerce.category_price_stats(_translated(spark, root), n)
+    return commerce.category_price_stats(translated_items(spark, root), n)
 
 
 def category_price_distribution(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return commerce.category_price_distribution(_translated(spark, root), n)
+    return commerce.category_price_distribution(translated_items(spark, root), n)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_label
 from ..operators import approx, commerce, profile, recommend
 from ..session import work_dir
 from ..sources import snapshots
@@ -15,8 +14,8 @@ from ..sources.catalog import read_catalog, read_table
 from ..sources.csv import read_csv_table
 from ..sources.loader import load_catalog as load_tables
 from ..sources.loader import normalize_strings as normalize
-from ..sources.schemas import CATALOG_TABLES, TABLE_SCHEMAS
-from .analytics import _translated
+from ..sources.schemas import TABLE_SCHEMAS
+from .analytics import translated_items
 from .training import load_run, recommendations, run_training
 from .recommender import interactions
 
@@ -46,7 +45,7 @@ def approx_top_values(spark: SparkSession, root: str, table: str = "order_items"
 
 
 def approx_category_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    rows = _translated(spark, root).where(F.col("category_display").isNotNull())
+    rows = translated_items(spark, root).where(F.col("category_display").isNotNull())
     return approx.approx_quantiles(rows, "price", ["category_display"])
 
 
@@ -84,7 +83,7 @@ def _measures(section: str, df: DataFrame, key: str, measures: list[str]) -> Dat
 def relational_report(spark: SparkSession, root: str) -> DataFrame:
     """The relational analysis page as one long table (section, item, measure, value)."""
     t = read_catalog(spark, root, ("shop_orders", "shop_customers", "order_payments", "order_reviews"))
-    translated = _translated(spark, root)
+    translated = translated_items(spark, root)
     payments, reviews = t["order_payments"], t["order_reviews"]
     parts = [
         _measures("orders_by_state", commerce.orders_by_state(t["shop_orders"], t["shop_customers"], 10),

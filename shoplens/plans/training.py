@@ -47,7 +47,9 @@ class TrainingRun:
 
 def prepare_rows(spark: SparkSession, root: str, path: str, test_size: float, seed: int):
     """Encode and split the purchase rows and keep them, with both dictionaries, under ``path``."""
-    inter = interactions(spark, root)
+    # The four-table join feeds both dictionaries and the encoding: write it once.
+    features.known_category(interactions(spark, root)).write.parquet(f"{path}/interactions")
+    inter = spark.read.parquet(f"{path}/interactions")
     customers = features.customer_dictionary(inter)
     categories = features.category_dictionary(inter)
     customers.write.parquet(f"{path}/customers")

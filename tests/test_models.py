@@ -137,3 +137,13 @@ def test_histogram_booster_reduces_loss():
     params = models.BoostingParams(n_rounds=10)
     probs = models.boost_histogram(counts, params)[10]
     assert probs[0, 0] > 0.8 and probs[1, 1] > 0.8 and abs(probs[2, 0] - 0.5) < 0.05
+
+
+def test_mllib_forest_for_several_features(spark):
+    rows = [(float(a), float(b), 0 if a < 5 else 1) for a in range(10) for b in range(3)] * 2
+    df = spark.createDataFrame(rows, "x double, y double, category_code long")
+    fitted = models.train_mllib_forest(df, n_trees=10, seed=1, max_depth=5, max_bins=32, feature_cols=("x", "y"))
+    preds = fitted.predict(df)
+    assert preds.where("prediction = category_code").count() == preds.count()
+    probs = fitted.class_scores(df).select(F.aggregate("probabilities", F.lit(0.0), lambda a, b: a + b).alias("s"))
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in probs.collect())
