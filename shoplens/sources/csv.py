@@ -55,3 +55,38 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> No
      .option("lineSep", "\n")
      .mode(mode)
      .csv(path))
+
+
+def infer_csv_schema(spark: SparkSession, path: str, multiline: bool = True) -> T.StructType:
+    """Choose column types for a headed CSV without a declared schema.
+
+    Every column is read as text, missing-value tokens count as null, and in
+    one aggregate the values that fail to cast are counted per candidate
+    type; each column takes the first type without failures among bigint,
+    double and timestamp, else stays text.  Text with a leading zero (zip
+    codes) stays text, so no digits are lost.
+    """
+    from pyspark.sql import functions as F
+
+    from ..functions.columns import token_to_null
+
+    raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
+           .option("inferSchema", "false").option("recursiveFileLookup", "true").csv(path))
+    candidates = [("bigint", T.LongType()), ("double", T.DoubleType()), ("timestamp_ntz", T.TimestampNTZType())]
+    aggs = []
+    for i, name in enumerate(raw.columns):
+        v = token_to_null(F.col(name))
+        aggs.append(F.count_if(v.rlike("^0[0-9]")).alias(f"z{i}"))
+        for j, (type_name, _) in enumerate(candidates):
+            aggs.append(F.count_if(v.isNotNull() & v.try_cast(type_name).isNull()).alias(f"f{i}_{j}"))
+    counts = raw.agg(*aggs).first()
+    fields = []
+    for i, name in enumerate(raw.columns):
+        chosen: T.DataType = T.StringType()
+        if counts[f"z{i}"] == 0:
+            for j, (_, dtype) in enumerate(candidates):
+                if counts[f"f{i}_{j}"] == 0:
+                    chosen = dtype
+                    break
+        fields.append(T.StructField(name, chosen, True))
+    return T.StructType(fields)

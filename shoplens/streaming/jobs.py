@@ -31,8 +31,15 @@ MONEY = "decimal(38,2)"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of one table, oldest first, under its declared schema."""
+FILES_PER_BATCH = 64
+
+
+def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the files of one table, oldest first, under its declared schema.
+
+    ``files_per_batch`` bounds the work of one micro-batch; the result does
+    not depend on it.
+    """
     return (spark.readStream.schema(TABLE_SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false")
@@ -40,7 +47,9 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
 
 
 def table_source(root: str, name: str) -> str:
-    """The files of ``name`` in a catalog folder, as a stream source path."""
+    """The files of ``name`` in a catalog folder (``name.parquet`` or
+    ``name-*.parquet`` files), as a stream source path.  Jobs also take an
+    explicit ``source``, such as a folder that new files land in."""
     return f"{root.rstrip('/')}/{name}*.parquet"
 
 
@@ -62,10 +71,11 @@ def _run_complete(agg: DataFrame, out: str, finish: Callable[[DataFrame], DataFr
     return snapshots.read_current(spark, result)
 
 
-def monthly_orders_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def monthly_orders_stream(spark: SparkSession, root: str, out: str | None = None,
+                          source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Orders per purchase month, kept current as order files arrive."""
     out = out or work_dir(spark, "streams/monthly_orders")
-    orders = stream_table(spark, table_source(root, "shop_orders"), "shop_orders")
+    orders = stream_table(spark, source or table_source(root, "shop_orders"), "shop_orders", files_per_batch)
     agg = (orders.groupBy(month_label(F.col("order_purchase_timestamp")).alias("month"))
            .agg(F.count(F.lit(1)).alias("orders")))
     return _run_complete(agg, out, lambda b: b.select("month", "orders")).orderBy(F.asc_nulls_last("month"))
@@ -76,10 +86,11 @@ def _rank_states(batch: DataFrame) -> DataFrame:
     return batch.select("customer_state", "orders", F.row_number().over(w).alias("rank"))
 
 
-def orders_by_state_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def orders_by_state_stream(spark: SparkSession, root: str, out: str | None = None,
+                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Orders per customer state, kept current as orders arrive; customers are a fixed table."""
     out = out or work_dir(spark, "streams/orders_by_state")
-    orders = stream_table(spark, table_source(root, "shop_orders"), "shop_orders")
+    orders = stream_table(spark, source or table_source(root, "shop_orders"), "shop_orders", files_per_batch)
     customers = read_table(spark, root, "shop_customers").select("customer_id", "customer_state")
     agg = (orders.select("customer_id").join(customers, "customer_id")
            .where(F.col("customer_state").isNotNull())
@@ -87,10 +98,11 @@ def orders_by_state_stream(spark: SparkSession, root: str, out: str | None = Non
     return _run_complete(agg, out, _rank_states).orderBy("rank")
 
 
-def payment_summary_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def payment_summary_stream(spark: SparkSession, root: str, out: str | None = None,
+                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Payment totals (exact cents), means and counts per type, kept current."""
     out = out or work_dir(spark, "streams/payment_summary")
-    payments = stream_table(spark, table_source(root, "order_payments"), "order_payments")
+    payments = stream_table(spark, source or table_source(root, "order_payments"), "order_payments", files_per_batch)
     agg = (payments.where(F.col("payment_type").isNotNull()).groupBy("payment_type")
            .agg(F.sum(F.col("payment_value").cast(MONEY)).alias("_total"),
                 F.avg("payment_value").alias("mean_value"),
@@ -103,10 +115,11 @@ def payment_summary_stream(spark: SparkSession, root: str, out: str | None = Non
     return _run_complete(agg, out, finish).orderBy("payment_type")
 
 
-def review_score_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def review_score_stream(spark: SparkSession, root: str, out: str | None = None,
+                        source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Reviews per score and the overall mean score, kept current."""
     out = out or work_dir(spark, "streams/review_score")
-    reviews = stream_table(spark, table_source(root, "order_reviews"), "order_reviews")
+    reviews = stream_table(spark, source or table_source(root, "order_reviews"), "order_reviews", files_per_batch)
     agg = (reviews.where(F.col("review_score").isNotNull()).groupBy("review_score")
            .agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("_sum")))
 
@@ -117,10 +130,11 @@ def review_score_stream(spark: SparkSession, root: str, out: str | None = None)
     return _run_complete(agg, out, finish).orderBy("review_score")
 
 
-def category_sales_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def category_sales_stream(spark: SparkSession, root: str, out: str | None = None,
+                          source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Item rows per category display name, kept current as items arrive."""
     out = out or work_dir(spark, "streams/category_sales")
-    items = stream_table(spark, table_source(root, "order_items"), "order_items")
+    items = stream_table(spark, source or table_source(root, "order_items"), "order_items", files_per_batch)
     products = read_table(spark, root, "products").select("product_id", "product_category_name")
     names = read_table(spark, root, "category_translation").select(
         "product_category_name", "product_category_name_english")
@@ -136,12 +150,13 @@ def category_sales_stream(spark: SparkSession, root: str, out: str | None = None
     return _run_complete(agg, out, finish).orderBy("rank")
 
 
-def order_dedup_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def order_dedup_stream(spark: SparkSession, root: str, out: str | None = None,
+                       source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each first-seen order to ``out/result``; later copies are dropped."""
     out = out or work_dir(spark, "streams/order_dedup")
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    orders = stream_table(spark, table_source(root, "shop_orders"), "shop_orders")
+    orders = stream_table(spark, source or table_source(root, "shop_orders"), "shop_orders", files_per_batch)
     query = (orders.dropDuplicates(["order_id"]).writeStream.outputMode("append")
              .format("parquet").option("path", f"{out}/result")
              .option("checkpointLocation", f"{out}/_checkpoint")

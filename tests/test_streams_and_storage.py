@@ -27,14 +27,22 @@ def _split_into_files(spark, root, name, folder, parts=3):
 
 
 def test_monthly_stream_resumes_without_double_counting(spark, root, tmp_path):
-    source = str(tmp_path / "src")
+    staged, source = str(tmp_path / "staged"), str(tmp_path / "src")
+    os.makedirs(staged)
     os.makedirs(source)
-    _split_into_files(spark, root, "shop_orders", source)
+    _split_into_files(spark, root, "shop_orders", staged)
+    for i in range(2):
+        shutil.copy(f"{staged}/shop_orders-{i}.parquet", source)
     out = str(tmp_path / "out")
-    first = jobs.monthly_orders_stream(spark, source, out).collect()
-    again = jobs.monthly_orders_stream(spark, source, out).collect()
+    # One file per micro-batch; the third file arrives after the first run stopped.
+    partial = jobs.monthly_orders_stream(spark, root, out, source=source, files_per_batch=1).collect()
+    shutil.copy(f"{staged}/shop_orders-2.parquet", source)
+    resumed = jobs.monthly_orders_stream(spark, root, out, source=source, files_per_batch=1).collect()
+    again = jobs.monthly_orders_stream(spark, root, out, source=source, files_per_batch=1).collect()
     batch = analytics.monthly_orders(spark, root).collect()
-    assert sorted(map(repr, first)) == sorted(map(repr, batch)) == sorted(map(repr, again))
+    assert sum(r["orders"] for r in partial) < sum(r["orders"] for r in batch)
+    assert sorted(map(repr, resumed)) == sorted(map(repr, batch)) == sorted(map(repr, again))
+    assert spark.read.json(f"{out}/result/_log").count() == 3
 
 
 def test_dedup_stream_keeps_one_row_per_order(spark, root, tmp_path):
@@ -94,3 +102,13 @@ def test_recommendation_store_merge(spark, tmp_path):
     store.upsert_recommendations(spark, table, batch)
     got = sorted(r["customer_unique_id"] for r in store.read_recommendations(spark, table).collect())
     assert got == ["a", "b"]
+
+
+def test_infer_csv_schema_keeps_zip_codes_as_text(spark, tmp_path):
+    from shoplens.sources.csv import infer_csv_schema
+    path = tmp_path / "t.csv"
+    # Made-up rows: a zip code with a leading zero, numbers, a timestamp and an NA token.
+    path.write_text("zip,n,x,ts,t\n01234,1,1.5,2017-01-02 03:04:05,a\n99999,NA,2,2017-02-03 00:00:00,b\n")
+    schema = infer_csv_schema(spark, str(path))
+    assert [f.dataType.simpleString() for f in schema.fields] == ["string", "bigint", "double", "timestamp_ntz",
+                                                                  "string"]
