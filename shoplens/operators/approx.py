@@ -14,14 +14,15 @@ def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -
 def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.01) -> DataFrame:
     """Values holding more than ``threshold`` of the non-null rows, with their counts.
 
-    Candidates come from Spark's frequent-items sketch, which keeps at most
-    1/threshold counters per task and returns every value above the
-    threshold (plus some that are not); a second pass counts only those
-    candidates, so the reported counts are exact.
+    Candidates come from Spark's frequent-items sketch, run at half the
+    threshold for margin: it keeps at most 2/threshold counters per task and
+    returns every value above that support (plus some that are not).  A
+    second pass counts only those candidates, so the reported counts are
+    exact and nothing below the threshold is reported.
     """
     values = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
     total = values.count()
-    candidates = values.freqItems(["value"], support=threshold).first()[0] or []
+    candidates = values.freqItems(["value"], support=threshold / 2).first()[0] or []
     if not candidates or total == 0:
         return values.sparkSession.createDataFrame([], "value string, count_estimate bigint")
     counted = (values.where(F.col("value").isin(*candidates)).groupBy("value")

@@ -200,3 +200,18 @@ def test_normalize_strings_tokens(spark):
     df = spark.createDataFrame([("b",), ("",), ("NA",), ("a",), (" NA",), ("-1.#QNAN",)], "t string")
     assert [r[0] for r in normalize_strings(df).collect()] == ["b", None, None, "a", " NA", None]
     assert [r[0] for r in normalize_strings(df, "nan").collect()] == ["b", "nan", "nan", "a", " NA", "nan"]
+
+
+def test_top_k_is_partition_invariant(spark, root):
+    from shoplens.sources.catalog import read_table
+    customers = read_table(spark, root, "shop_customers")
+    one = profile.top_values(customers.repartition(1), "customer_city", 20).collect()
+    seven = profile.top_values(customers.repartition(7), "customer_city", 20).collect()
+    assert [tuple(r) for r in one] == [tuple(r) for r in seven]
+
+
+def test_category_history_shares_add_up(spark, root):
+    from shoplens.plans import recommender
+    hist = recommender.customer_category_history(spark, root)
+    sums = hist.groupBy("customer_unique_id").agg(F.sum("share_pct").alias("s"), F.max("rank").alias("k"))
+    assert sums.where((F.abs(F.col("s") - 100) > 0.06) | (F.col("k") > 10)).count() == 0
