@@ -215,3 +215,17 @@ def test_category_history_shares_add_up(spark, root):
     hist = recommender.customer_category_history(spark, root)
     sums = hist.groupBy("customer_unique_id").agg(F.sum("share_pct").alias("s"), F.max("rank").alias("k"))
     assert sums.where((F.abs(F.col("s") - 100) > 0.06) | (F.col("k") > 10)).count() == 0
+
+
+def test_profiles_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "a string, x double, n long")
+    assert [(r["column_name"], r["count"], r["q1"]) for r in profile.describe_numeric(df).collect()] == [
+        ("x", 0, None), ("n", 0, None)]
+    assert [(r["column_name"], r["count"], r["top_value"]) for r in profile.describe_categorical(df).collect()] == [
+        ("a", 0, None)]
+    assert profile.value_histogram(df, "x").count() == 0
+    assert profile.box_stats(df, "x").count() == 0
+    shape = profile.table_shape(df, "t").first()
+    assert (shape["row_count"], shape["column_count"], shape["null_cells"]) == (0, 3, 0)
+    prof = profile.profile_table(df).collect()
+    assert [r["null_pct"] for r in prof] == [None, None, None] and [r["row_count"] for r in prof] == [0, 0, 0]

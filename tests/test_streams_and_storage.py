@@ -112,3 +112,15 @@ def test_infer_csv_schema_keeps_zip_codes_as_text(spark, tmp_path):
     schema = infer_csv_schema(spark, str(path))
     assert [f.dataType.simpleString() for f in schema.fields] == ["string", "bigint", "double", "timestamp_ntz",
                                                                   "string"]
+
+
+def test_load_catalog_from_csv_equals_parquet(spark, odd_root, tmp_path):
+    csv_root = str(tmp_path / "csv")
+    for name in CATALOG_TABLES:
+        write_csv_table(read_table(spark, odd_root, name), f"{csv_root}/{name}.csv")
+    from_csv, from_parquet = str(tmp_path / "a"), str(tmp_path / "b")
+    load_catalog(spark, csv_root, from_csv, fmt="csv")
+    load_catalog(spark, odd_root, from_parquet)
+    for name in CATALOG_TABLES:
+        a, b = read_loaded(spark, from_csv, name), read_loaded(spark, from_parquet, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
