@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("accuracy", "precision", "recall", "f1")
@@ -37,17 +37,27 @@ def dense_confusion(predictions: DataFrame) -> DataFrame:
             .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def top_class_confusion(predictions: DataFrame, n: int = 10) -> DataFrame:
-    """Confusion cells restricted to the n most frequent true classes when there are more than n."""
-    counts = confusion_counts(predictions)
-    support = counts.groupBy("label").agg(F.sum("n").alias("support"))
-    top = support.orderBy(F.desc("support"), F.asc("label")).limit(n).select(F.col("label").alias("c"))
-    n_classes = support.agg(F.count(F.lit(1))).scalar()
-    top_b = F.broadcast(top)
-    restricted = (counts.join(top_b.withColumnRenamed("c", "label"), "label", "left_semi")
-                  .join(top_b.withColumnRenamed("c", "prediction"), "prediction", "left_semi"))
-    kept = restricted.where(n_classes > F.lit(n)).unionByName(counts.where(n_classes <= F.lit(n)))
-    return kept.select("label", "prediction", F.col("n").alias("n_rows"))
+def top_class_confusion(predictions: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Confusion cells restricted to the n most frequent true classes when there are more than n.
+
+    With ``by`` (for example ``["model"]``) the top classes are chosen per group.
+    """
+    keys = list(by)
+    g = keys or ["_all"]
+    counts = confusion_counts(predictions if keys else predictions.withColumn("_all", F.lit(0)), g)
+    support = counts.groupBy(*g, "label").agg(F.sum("n").alias("support"))
+    # Ranking runs on aggregated rows: at most one row per class and group.
+    order = Window.partitionBy(*g).orderBy(F.desc("support"), F.asc("label"))
+    ranked = support.select(*g, F.col("label").alias("c"), F.row_number().over(order).alias("_r"),
+                            F.count(F.lit(1)).over(Window.partitionBy(*g)).alias("_classes"))
+    top = ranked.where(F.col("_r") <= n)
+    classes = ranked.select(*g, "_classes").distinct()
+    restricted = (counts.join(top.select(*g, F.col("c").alias("label"), "_classes"), [*g, "label"])
+                  .join(top.select(*g, F.col("c").alias("prediction")), [*g, "prediction"])
+                  .where(F.col("_classes") > n))
+    few = counts.join(classes, g).where(F.col("_classes") <= n)
+    return (restricted.unionByName(few)
+            .select(*keys, "label", "prediction", F.col("n").alias("n_rows")))
 
 
 def classification_metrics(predictions: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:

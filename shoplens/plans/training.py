@@ -194,6 +194,16 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: s
     return snapshots.read_current(spark, table)
 
 
+def compare_trained_models(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the trained forest and booster side by side, marking the better model per metric."""
+    return evaluation.compare_models(run_training(spark, root).metrics, [FOREST, BOOSTING])
+
+
+def trained_model_confusion(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Each trained model's confusion counts over the n most frequent true categories."""
+    return evaluation.top_class_confusion(run_training(spark, root).predictions, n, by=["model"])
+
+
 def model_settings_sweep(spark: SparkSession, root: str, seed: int = 42,
                          sizes=(50, 100, 150, 200), test_sizes=(0.1, 0.2, 0.3, 0.4)) -> DataFrame:
     """Both models over every tree count and test size.

@@ -229,3 +229,11 @@ def test_profiles_of_an_empty_table(spark):
     assert (shape["row_count"], shape["column_count"], shape["null_cells"]) == (0, 3, 0)
     prof = profile.profile_table(df).collect()
     assert [r["null_pct"] for r in prof] == [None, None, None] and [r["row_count"] for r in prof] == [0, 0, 0]
+
+
+def test_top_class_confusion_per_model(spark):
+    rows = [("a", l, p) for l, p in zip(METRICS_LABELS, METRICS_PREDS)] + [("b", 0, 0), ("b", 1, 0)]
+    preds = spark.createDataFrame(rows, "model string, label long, prediction long")
+    got = {(r["model"], r["label"], r["prediction"]): r["n_rows"]
+           for r in evaluation.top_class_confusion(preds, 2, by=["model"]).collect()}
+    assert got == {("a", 0, 0): 3, ("a", 0, 1): 1, ("a", 1, 1): 1, ("b", 0, 0): 1, ("b", 1, 0): 1}
