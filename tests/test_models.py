@@ -147,3 +147,76 @@ def test_mllib_forest_for_several_features(spark):
     assert preds.where("prediction = category_code").count() == preds.count()
     probs = fitted.class_scores(df).select(F.aggregate("probabilities", F.lit(0.0), lambda a, b: a + b).alias("s"))
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in probs.collect())
+
+
+def _brute_force_booster(codes, labels, edges, classes, rounds, depth=6, eta=0.3, lam=1.0, mcw=1.0):
+    """Per-row softmax boosting over the given bins, written out directly."""
+    import bisect
+    import math
+    bins = [bisect.bisect_right(edges, c) for c in codes]
+    n_bins, k = len(edges) + 1, len(classes)
+    index = {c: i for i, c in enumerate(classes)}
+    margin = [[0.0] * k for _ in range(n_bins)]
+
+    def probs(b):
+        m = max(margin[b])
+        e = [math.exp(x - m) for x in margin[b]]
+        s = sum(e)
+        return [x / s for x in e]
+
+    for _ in range(rounds):
+        p_rows = [probs(b) for b in range(n_bins)]
+        for j in range(k):
+            g, h = [0.0] * n_bins, [0.0] * n_bins
+            for b, y in zip(bins, labels):
+                p = p_rows[b][j]
+                g[b] += p - (1.0 if index[y] == j else 0.0)
+                h[b] += max(2.0 * p * (1.0 - p), 1e-16)
+            leaf = [0.0] * n_bins
+            stack = [(0, n_bins, 0)]
+            while stack:
+                lo, hi, d = stack.pop()
+                gt, ht = sum(g[lo:hi]), sum(h[lo:hi])
+                best, split = 1e-6, None
+                if d < depth:
+                    gl = hl = 0.0
+                    for s in range(lo, hi - 1):
+                        gl += g[s]
+                        hl += h[s]
+                        gr, hr = gt - gl, ht - hl
+                        if hl < mcw or hr < mcw:
+                            continue
+                        gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - gt * gt / (ht + lam)
+                        if gain > best:
+                            best, split = gain, s
+                if split is None:
+                    for b in range(lo, hi):
+                        leaf[b] = -gt / (ht + lam)
+                else:
+                    stack += [(lo, split + 1, d + 1), (split + 1, hi, d + 1)]
+            for b in range(n_bins):
+                margin[b][j] += eta * leaf[b]
+    return [probs(b) for b in range(n_bins)]
+
+
+def test_booster_matches_per_row_boosting(spark):
+    rng = random.Random(11)
+    triples = [(rng.randrange(60), rng.choice([0, 2, 5])) for _ in range(400)]
+    train = _rows(spark, triples)
+    model = models.train_boosted_trees(train, n_rounds=4, seed=1, num_codes=6, max_bins=16)
+    expected = _brute_force_booster([c for c, _ in triples], [y for _, y in triples], model.edges,
+                                    model.classes, rounds=4)
+    assert model.classes == [0, 2, 5]
+    assert np.allclose(np.array(model.probabilities), np.array(expected), atol=1e-9)
+
+
+def test_models_predict_held_out_rows_of_separable_ranges(spark):
+    from shoplens.operators.features import train_test_split
+    data = _separable(spark, copies=4).withColumn("order_item_id", F.monotonically_increasing_id())
+    split = train_test_split(data, 0.25, 42)
+    train, test = split.where("not is_test"), split.where("is_test")
+    assert test.count() > 0
+    forest = forest_ops.fit_forest(train.drop("is_test"), n_trees=25, seed=42, row_key=KEY)
+    booster = models.train_boosted_trees(train, n_rounds=30, seed=42)
+    for preds in (forest.predict(test), booster.predict(test)):
+        assert preds.where("prediction != category_code").count() == 0
