@@ -57,17 +57,22 @@ def _brute_force_scores(leaves, queries, n_trees):
     return out
 
 
-def test_forest_matches_its_definition(spark):
+@pytest.mark.parametrize("scale", [1.0, 0.5])
+def test_forest_matches_its_definition(spark, scale):
+    """Integer features use the gap lookup; halved (fractional) features the general fill."""
     rng = random.Random(7)
     triples = [(rng.randrange(40), rng.randrange(4)) for _ in range(120)]
-    train = _rows(spark, triples).repartition(3)
+    train = _rows(spark, triples).repartition(3).withColumn(
+        "customer_code", F.col("customer_code").cast("double") * F.lit(scale))
     fitted = forest_ops.fit_forest(train, n_trees=12, seed=5, row_key=KEY)
-    queries = list(range(-3, 45))
-    qdf = spark.createDataFrame([(q,) for q in queries], "customer_code long")
+    assert (fitted.lookup_tables()["gaps"] is not None) == (scale == 1.0)
+    queries = [q * 0.5 for q in range(-6, 90)] + [7.25, 13.75]
+    qdf = spark.createDataFrame([(q,) for q in queries], "customer_code double")
     got = defaultdict(dict)
     for r in fitted.class_scores(qdf).collect():
-        got[int(r["value"])][r["label"]] = r["probability"]
+        got[r["value"]][r["label"]] = r["probability"]
     expected = _brute_force_scores(fitted.leaves.collect(), queries, 12)
+    assert len(got) == len(queries)
     for q in queries:
         assert set(got[q]) == set(expected[q])
         for label, p in expected[q].items():
