@@ -24,6 +24,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir, shuffle_partitions
 
@@ -33,8 +34,11 @@ _C, _LO, _HI, _N, _PART = "_count", "_lo", "_hi", "_n", "_part"
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """One row per distinct non-null ``(group..., value)`` with its multiplicity."""
-    return (df.where(F.col(value).isNotNull())
+    """One row per distinct ``(group..., value)`` with its multiplicity; null and NaN values are skipped."""
+    keep = F.col(value).isNotNull()
+    if isinstance(df.schema[value].dataType, (T.FloatType, T.DoubleType)):
+        keep = keep & ~F.isnan(F.col(value))
+    return (df.where(keep)
             .groupBy(*group_cols, value)
             .agg(F.count(F.lit(1)).alias(_C)))
 

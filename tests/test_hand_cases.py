@@ -237,3 +237,9 @@ def test_top_class_confusion_per_model(spark):
     got = {(r["model"], r["label"], r["prediction"]): r["n_rows"]
            for r in evaluation.top_class_confusion(preds, 2, by=["model"]).collect()}
     assert got == {("a", 0, 0): 3, ("a", 0, 1): 1, ("a", 1, 1): 1, ("b", 0, 0): 1, ("b", 1, 0): 1}
+
+
+def test_exact_quantiles_skip_nan(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("a", 3.0), ("a", None)], "g string, v double")
+    r = exact_quantiles(df, "v", {"m": 0.5}, ["g"]).first()
+    assert (r["n"], r["m"]) == (2, 2.0)
