@@ -185,13 +185,45 @@ def predict_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return dense_person_scores(run_training(spark, root))
 
 
-def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: str | None = None) -> DataFrame:
-    """Write every eligible person's top-k recommendations to ``table`` and read them back."""
-    run = run_training(spark, root)
+def person_bucket(buckets: int):
+    return F.pmod(F.xxhash64("customer_unique_id"), F.lit(buckets))
+
+
+PERSONS_PER_BUCKET = 2_000_000
+
+
+def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: str | None = None,
+                            run_path: str | None = None, buckets: int | None = None,
+                            max_buckets: int | None = None) -> DataFrame:
+    """Write every eligible person's top-k recommendations to ``table`` and read them back.
+
+    Persons are hashed into ``buckets``; each bucket is scored, written and
+    committed on its own, so after a stop a rerun with the same ``table``
+    (and ``run_path``) resumes with the buckets still missing and no person
+    is lost or written twice.  By default there is one bucket per
+    ``PERSONS_PER_BUCKET`` persons (1 to 256).  ``max_buckets`` limits the
+    buckets written by one call.  A stored training run at ``run_path`` is
+    reused; otherwise one is trained.
+    """
+    run = load_run(spark, run_path) if run_path else run_training(spark, root)
+    if buckets is None:
+        buckets = min(256, max(1, -(-run.customers.count() // PERSONS_PER_BUCKET)))
     table = table or work_dir(spark, "recommendations")
-    recs = recommendations(run, k).select("customer_unique_id", "rank", "category", "score", "percent", "band")
-    snapshots.publish(recs, table, note="recommend_all")
-    return snapshots.read_current(spark, table)
+    tag = f"{run.path}|k={k}"
+    batch, done = snapshots.open_batch(spark, table, tag, buckets)
+    written = 0
+    for b in range(buckets):
+        if b in done or (max_buckets is not None and written >= max_buckets):
+            continue
+        persons = run.customers.where(person_bucket(buckets) == b)
+        part_run = TrainingRun(run.path, run.rows, persons, run.categories, run.forest, run.booster,
+                               run.metrics, run.predictions)
+        recs = recommendations(part_run, k).select("customer_unique_id", "rank", "category", "score",
+                                                   "percent", "band")
+        sid = snapshots.write_snapshot(recs, table)
+        snapshots.commit_part(spark, table, batch, tag, b, buckets, sid)
+        written += 1
+    return snapshots.read_parts(spark, table)
 
 
 def compare_trained_models(spark: SparkSession, root: str) -> DataFrame:

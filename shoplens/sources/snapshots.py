@@ -69,3 +69,62 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     if sid is None:
         raise FileNotFoundError(f"no committed snapshot in {table}")
     return spark.read.parquet(snapshot_path(table, sid))
+
+
+# ---- tables written in parts ------------------------------------------------
+#
+# A large output can be written as ``parts`` independent pieces (for
+# example, persons hashed into buckets), each committed on its own in
+# ``_parts_log``.  A rerun of the same batch writes only the pieces still
+# missing; readers take the newest batch whose pieces are all committed.
+
+PARTS_SCHEMA = "batch string, tag string, part int, parts int, snapshot string"
+
+
+def parts_log_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_parts_log"
+
+
+def _parts_log(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        log = spark.read.schema(PARTS_SCHEMA).json(parts_log_path(table))
+        log.limit(1).count()
+        return log
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def open_batch(spark: SparkSession, table: str, tag: str, parts: int) -> tuple[str, set[int]]:
+    """The newest unfinished batch with ``tag`` and its committed parts, or a new batch."""
+    log = _parts_log(spark, table)
+    if log is not None:
+        rows = (log.where((F.col("tag") == tag) & (F.col("parts") == parts))
+                .groupBy("batch").agg(F.collect_set("part").alias("done"))
+                .orderBy(F.desc("batch")).limit(1).collect())
+        if rows and len(rows[0]["done"]) < parts:
+            return rows[0]["batch"], set(rows[0]["done"])
+    return new_snapshot_id(), set()
+
+
+def commit_part(spark: SparkSession, table: str, batch: str, tag: str, part: int, parts: int,
+                snapshot_id: str) -> None:
+    entry = spark.createDataFrame([(batch, tag, part, parts, snapshot_id)], PARTS_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(parts_log_path(table))
+
+
+def read_parts(spark: SparkSession, table: str) -> DataFrame:
+    """The newest batch of ``table`` whose parts are all committed."""
+    log = _parts_log(spark, table)
+    if log is None:
+        raise FileNotFoundError(f"no committed batch in {table}")
+    complete = (log.groupBy("batch", "parts").agg(F.countDistinct("part").alias("n"))
+                .where(F.col("n") == F.col("parts")).orderBy(F.desc("batch")).limit(1).collect())
+    if not complete:
+        raise FileNotFoundError(f"no complete batch in {table}")
+    batch = complete[0]["batch"]
+    # One snapshot per part: parts is a small setting, not a data size.
+    snaps = (log.where(F.col("batch") == batch).groupBy("part")
+             .agg(F.max("snapshot").alias("snapshot")).orderBy("part").collect())
+    return spark.read.parquet(*[snapshot_path(table, r["snapshot"]) for r in snaps])

@@ -124,3 +124,19 @@ def test_load_catalog_from_csv_equals_parquet(spark, odd_root, tmp_path):
     for name in CATALOG_TABLES:
         a, b = read_loaded(spark, from_csv, name), read_loaded(spark, from_parquet, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_recommendations_resume_after_a_stop(spark, root, tmp_path):
+    from shoplens.plans import training
+    run = training.run_training(spark, root, str(tmp_path / "run"))
+    table = str(tmp_path / "recs")
+    # Stop after three of eight buckets: readers see no complete batch yet.
+    with pytest.raises(FileNotFoundError):
+        training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8, max_buckets=3)
+    first = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
+    done = training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8)
+    log = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
+    assert len(first) == 3 and len(log) == 8 and len({r["batch"] for r in log}) == 1
+    per_person = done.groupBy("customer_unique_id", "rank").count()
+    assert per_person.where("count > 1").count() == 0
+    assert done.select("customer_unique_id").distinct().count() == run.customers.count()
