@@ -63,45 +63,71 @@ def translate_categories(items: DataFrame, products: DataFrame, translation: Dat
         F.coalesce("product_category_name_english", "product_category_name").alias("category_display"))
 
 
-def top_categories(translated: DataFrame, n: int = 15) -> DataFrame:
-    """The n categories with the most item rows."""
-    counted = (translated.where(F.col("category_display").isNotNull())
-               .groupBy("category_display").agg(F.count(F.lit(1)).alias("items")))
+def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """(product_id, category_display) for products with a category."""
+    names = translation.select("product_category_name", "product_category_name_english")
+    named = products.select("product_id", "product_category_name").join(
+        broadcast_if_small(names), "product_category_name", "left")
+    display = F.coalesce("product_category_name_english", "product_category_name")
+    return named.where(display.isNotNull()).select("product_id", display.alias("category_display"))
+
+
+def category_price_counts(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """(category_display, price, n): item rows per category and price.
+
+    Items are counted per (product, price) before the join, so the join sees
+    one row per product and price instead of one per item, and a product
+    sold everywhere is one row like any other.
+    """
+    per_product = items.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    return (per_product.join(product_categories(products, translation), "product_id")
+            .groupBy("category_display", "price").agg(F.sum("n").alias("n")))
+
+
+def top_categories(items: DataFrame, products: DataFrame, translation: DataFrame, n: int = 15) -> DataFrame:
+    """The n categories with the most item rows (items counted per product before the join)."""
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    counted = (per_product.join(product_categories(products, translation), "product_id")
+               .groupBy("category_display").agg(F.sum("_n").alias("items")))
     return top_k(counted, [F.desc("items"), F.asc("category_display")], n)
 
 
-def _category_means(translated: DataFrame) -> DataFrame:
-    return (translated.where(F.col("category_display").isNotNull())
-            .groupBy("category_display")
-            .agg(F.count(F.lit(1)).alias("items"), F.avg("price").alias("mean_price"),
+def _category_means(prices: DataFrame) -> DataFrame:
+    return (prices.groupBy("category_display")
+            .agg(F.sum("n").alias("items"),
+                 (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"),
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
 
 
-def dearest_categories(translated: DataFrame, n: int = 10) -> DataFrame:
-    """The n categories with the highest mean price, ranked."""
-    return top_k(_category_means(translated), [F.desc("mean_price"), F.asc("category_display")], n)
+def dearest_categories(prices: DataFrame, n: int = 10) -> DataFrame:
+    """The n categories with the highest mean price, ranked, from (category_display, price, n)."""
+    return top_k(_category_means(prices), [F.desc("mean_price"), F.asc("category_display")], n)
 
 
-def category_price_stats(translated: DataFrame, n: int = 10) -> DataFrame:
+def category_price_stats(items: DataFrame, products: DataFrame, translation: DataFrame,
+                         n: int = 10) -> DataFrame:
     """Mean, exact median, min and max price of the n categories with the highest mean.
 
     The median is computed only for the kept categories.
     """
-    top = dearest_categories(translated, n)
-    kept = translated.join(F.broadcast(top.select("category_display")), "category_display", "left_semi")
-    medians = exact_quantiles(kept, "price", {"median_price": 0.5}, ["category_display"])
+    prices = category_price_counts(items, products, translation)
+    top = dearest_categories(prices, n)
+    kept = prices.join(F.broadcast(top.select("category_display")), "category_display", "left_semi")
+    medians = exact_quantiles(kept, "price", {"median_price": 0.5}, ["category_display"], weight="n")
     return (top.join(medians.drop("n"), "category_display", "left")
             .select("category_display", "items", "mean_price", "median_price", "min_price",
                     "max_price", "rank")
             .orderBy("rank"))
 
 
-def category_price_distribution(translated: DataFrame, n: int = 10) -> DataFrame:
+def category_price_distribution(items: DataFrame, products: DataFrame, translation: DataFrame,
+                                n: int = 10) -> DataFrame:
     """Box statistics of price for each of the n categories with the highest mean price."""
-    top = dearest_categories(translated, n).select("category_display")
-    kept = translated.join(F.broadcast(top), "category_display", "left_semi")
-    return box_statistics(kept.select("category_display", F.col("price").cast("double").alias("price")),
-                          "price", ["category_display"]).select(
+    prices = category_price_counts(items, products, translation)
+    top = dearest_categories(prices, n).select("category_display")
+    kept = prices.join(F.broadcast(top), "category_display", "left_semi")
+    return box_statistics(kept.select("category_display", F.col("price").cast("double").alias("price"), "n"),
+                          "price", ["category_display"], weight="n").select(
         "category_display", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 

@@ -33,14 +33,19 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _C, _LO, _HI, _N, _PART = "_count", "_lo", "_hi", "_n", "_part"
 
 
-def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """One row per distinct ``(group..., value)`` with its multiplicity; null and NaN values are skipped."""
+def value_counts(df: DataFrame, group_cols: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """One row per distinct ``(group..., value)`` with its multiplicity; null and NaN values are skipped.
+
+    With ``weight`` the input is already counted: each row stands for
+    ``weight`` rows with that value.
+    """
     keep = F.col(value).isNotNull()
     if isinstance(df.schema[value].dataType, (T.FloatType, T.DoubleType)):
         keep = keep & ~F.isnan(F.col(value))
+    size = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
     return (df.where(keep)
             .groupBy(*group_cols, value)
-            .agg(F.count(F.lit(1)).alias(_C)))
+            .agg(size.alias(_C)))
 
 
 def positioned_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
@@ -97,26 +102,29 @@ def quantiles_from_positions(positioned: DataFrame, group_cols: Sequence[str], v
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float] = QUARTILES,
-                    group_cols: Sequence[str] = ()) -> DataFrame:
+                    group_cols: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group; nulls are ignored.
 
     Returns the group columns, ``n`` (non-null values) and one column per
-    entry of ``probs``.  Groups without values are absent.
+    entry of ``probs``.  Groups without values are absent.  ``weight`` names
+    a count column when rows are pre-aggregated.
     """
-    counts = value_counts(df, group_cols, value)
+    counts = value_counts(df, group_cols, value, weight)
     positioned = positioned_counts(counts, group_cols, value)
     return quantiles_from_positions(positioned, group_cols, value, probs)
 
 
-def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
+def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str] = (),
+                   weight: str | None = None) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR and the outlier count of ``value`` per group.
 
     The lower whisker is the smallest value at or above ``q1 - 1.5 * iqr``,
     the upper whisker the largest at or below ``q3 + 1.5 * iqr``; outliers
-    are the rows outside those fences.  Nulls are ignored.
+    are the rows outside those fences.  Nulls are ignored; ``weight`` names
+    a count column when rows are pre-aggregated.
     """
     g = list(group_cols)
-    counts = value_counts(df, g, value)
+    counts = value_counts(df, g, value, weight)
     positioned = positioned_counts(counts, g, value)
     quart = quantiles_from_positions(positioned, g, value, QUARTILES)
     iqr = F.col("q3") - F.col("q1")

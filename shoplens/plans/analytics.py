@@ -44,16 +44,21 @@ def translate_categories(spark: SparkSession, root: str) -> DataFrame:
     return translated_items(spark, root)
 
 
+def _sales_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    t = _tables(spark, root, "order_items", "products", "category_translation")
+    return t["order_items"], t["products"], t["category_translation"]
+
+
 def top_categories(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
-    return commerce.top_categories(translated_items(spark, root), n)
+    return commerce.top_categories(*_sales_tables(spark, root), n)
 
 
 def category_price_stats(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return commerce.category_price_stats(translated_items(spark, root), n)
+    return commerce.category_price_stats(*_sales_tables(spark, root), n)
 
 
 def category_price_distribution(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return commerce.category_price_distribution(translated_items(spark, root), n)
+    return commerce.category_price_distribution(*_sales_tables(spark, root), n)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -82,16 +82,17 @@ def _measures(section: str, df: DataFrame, key: str, measures: list[str]) -> Dat
 
 def relational_report(spark: SparkSession, root: str) -> DataFrame:
     """The relational analysis page as one long table (section, item, measure, value)."""
-    t = read_catalog(spark, root, ("shop_orders", "shop_customers", "order_payments", "order_reviews"))
-    translated = translated_items(spark, root)
+    t = read_catalog(spark, root, ("shop_orders", "shop_customers", "order_payments", "order_reviews",
+                                   "order_items", "products", "category_translation"))
+    sales = (t["order_items"], t["products"], t["category_translation"])
     payments, reviews = t["order_payments"], t["order_reviews"]
     parts = [
         _measures("orders_by_state", commerce.orders_by_state(t["shop_orders"], t["shop_customers"], 10),
                   "customer_state", ["orders", "rank"]),
-        _measures("top_categories", commerce.top_categories(translated, 15), "category_display", ["items", "rank"]),
-        _measures("category_price_stats", commerce.category_price_stats(translated, 10), "category_display",
+        _measures("top_categories", commerce.top_categories(*sales, 15), "category_display", ["items", "rank"]),
+        _measures("category_price_stats", commerce.category_price_stats(*sales, 10), "category_display",
                   ["items", "mean_price", "median_price", "min_price", "max_price", "rank"]),
-        _measures("category_price_distribution", commerce.category_price_distribution(translated, 10),
+        _measures("category_price_distribution", commerce.category_price_distribution(*sales, 10),
                   "category_display", ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         _measures("payment_mix", commerce.payment_mix(payments), "payment_type", ["payments", "share_pct"]),
         _measures("payment_summary", commerce.payment_summary(payments), "payment_type",
