@@ -223,10 +223,14 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] | str | None = None)
 
 
 def top_values(df: DataFrame, column: str, n: int = 10) -> DataFrame:
-    """The n most frequent non-null values with counts; ties by value ascending."""
-    counted = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+    """The n most frequent non-null values with counts; ties by value ascending.
+
+    Values are compared in the column's own type and returned as text.
+    """
+    counted = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
                .agg(F.count(F.lit(1)).alias("count")))
-    return top_k(counted, [F.desc("count"), F.asc("value")], n)
+    ranked = top_k(counted, [F.desc("count"), F.asc("_v")], n)
+    return ranked.select(F.col("_v").cast("string").alias("value"), "count", "rank")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

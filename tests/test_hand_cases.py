@@ -243,3 +243,9 @@ def test_exact_quantiles_skip_nan(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("a", 3.0), ("a", None)], "g string, v double")
     r = exact_quantiles(df, "v", {"m": 0.5}, ["g"]).first()
     assert (r["n"], r["m"]) == (2, 2.0)
+
+
+def test_top_values_of_a_number_column_ties_in_number_order(spark):
+    df = spark.createDataFrame([(v,) for v in (10, 9, 10, 9, 3)], "v long")
+    got = [tuple(r) for r in profile.top_values(df, "v", 5).collect()]
+    assert got == [("9", 2, 1), ("10", 2, 2), ("3", 1, 3)]
