@@ -1,26 +1,53 @@
-"""Stored recommendation tables, merged in place by person."""
+"""Stored recommendation tables, kept in person buckets and merged in place.
+
+The table is a set of person buckets described by its parts log (see
+``shoplens.sources.snapshots``).  A merge rewrites only the buckets that the
+batch touches and points the new version at the unchanged files of every
+other bucket; the new version's bucket list is committed in one log file, so
+readers see either the old table or the new one, each person's rows whole.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.recommend import merge_recommendations
 from ..sources import snapshots
 
+DEFAULT_BUCKETS = 16
+
+
+def person_bucket(buckets: int):
+    return F.pmod(F.xxhash64("customer_unique_id"), F.lit(buckets))
+
 
-def write_recommendations(recs: DataFrame, table: str) -> str:
+def write_recommendations(recs: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """Replace the stored recommendations with ``recs``."""
-    return snapshots.publish(recs, table, note="replace")
+    refs = snapshots.write_bucketed(recs, table, person_bucket(buckets), buckets)
+    return snapshots.commit_batch(recs.sparkSession, table, "replace", refs)
 
 
 def read_recommendations(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_current(spark, table)
+    return snapshots.read_parts(spark, table)
 
 
 def upsert_recommendations(spark: SparkSession, table: str, batch: DataFrame) -> str:
     """Merge ``batch`` into the stored table: each rescored person's rows are
-    replaced, everyone else's kept.  The merged table is written whole as a
-    new snapshot before it becomes current, so a stop never leaves a person
-    half-updated and re-running the same batch gives the same table."""
-    merged = merge_recommendations(read_recommendations(spark, table), batch)
-    return snapshots.publish(merged, table, note="merge")
+    replaced, everyone else's kept.  Only buckets holding a rescored person
+    are rewritten; re-running the same batch gives the same table."""
+    current = snapshots.current_parts(spark, table)
+    if current is None:
+        raise FileNotFoundError(f"no stored recommendations in {table}")
+    _, buckets, refs = current
+    bucket = person_bucket(buckets)
+    # At most one value per bucket.
+    touched = sorted(r[0] for r in batch.select(bucket.alias("b")).distinct().collect())
+    if not touched:
+        return snapshots.commit_batch(spark, table, "merge", refs)
+    paths = [f"{table.rstrip('/')}/{refs[b]}" for b in touched if refs.get(b)]
+    stored = spark.read.parquet(*paths) if paths else spark.createDataFrame([], batch.schema)
+    merged = merge_recommendations(stored.select(*batch.columns), batch)
+    rewritten = snapshots.write_bucketed(merged, table, bucket, buckets)
+    new_refs = {b: (rewritten[b] if b in touched else refs[b]) for b in range(buckets)}
+    return snapshots.commit_batch(spark, table, "merge", new_refs)

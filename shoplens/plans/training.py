@@ -23,6 +23,7 @@ from ..operators.models import train_boosted_trees as fit_booster
 from ..session import work_dir
 from ..sources import snapshots
 from .recommender import interactions
+from .store import person_bucket
 
 KEY = list(features.ROW_KEY)
 FOREST, BOOSTING = "random_forest", "boosted_trees"
@@ -185,10 +186,6 @@ def predict_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return dense_person_scores(run_training(spark, root))
 
 
-def person_bucket(buckets: int):
-    return F.pmod(F.xxhash64("customer_unique_id"), F.lit(buckets))
-
-
 PERSONS_PER_BUCKET = 2_000_000
 
 
@@ -221,7 +218,7 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: s
         recs = recommendations(part_run, k).select("customer_unique_id", "rank", "category", "score",
                                                    "percent", "band")
         sid = snapshots.write_snapshot(recs, table)
-        snapshots.commit_part(spark, table, batch, tag, b, buckets, sid)
+        snapshots.commit_part(spark, table, batch, tag, b, buckets, f"snapshots/{sid}")
         written += 1
     return snapshots.read_parts(spark, table)
 

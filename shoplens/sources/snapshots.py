@@ -114,17 +114,56 @@ def commit_part(spark: SparkSession, table: str, batch: str, tag: str, part: int
     entry.coalesce(1).write.mode("append").json(parts_log_path(table))
 
 
-def read_parts(spark: SparkSession, table: str) -> DataFrame:
-    """The newest batch of ``table`` whose parts are all committed."""
+def current_parts(spark: SparkSession, table: str) -> tuple[str, int, dict[int, str]] | None:
+    """(batch, parts, {part: snapshot path}) of the newest complete batch, or None.
+
+    A part's snapshot is a path relative to the table; an empty string marks
+    a part without rows.
+    """
     log = _parts_log(spark, table)
     if log is None:
-        raise FileNotFoundError(f"no committed batch in {table}")
+        return None
     complete = (log.groupBy("batch", "parts").agg(F.countDistinct("part").alias("n"))
                 .where(F.col("n") == F.col("parts")).orderBy(F.desc("batch")).limit(1).collect())
     if not complete:
+        return None
+    batch, parts = complete[0]["batch"], complete[0]["parts"]
+    # One row per part: parts is a small setting, not a data size.
+    rows = (log.where(F.col("batch") == batch).groupBy("part")
+            .agg(F.max("snapshot").alias("snapshot")).collect())
+    return batch, parts, {r["part"]: r["snapshot"] for r in rows}
+
+
+def read_parts(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The newest batch of ``table`` whose parts are all committed."""
+    current = current_parts(spark, table)
+    if current is None:
         raise FileNotFoundError(f"no complete batch in {table}")
-    batch = complete[0]["batch"]
-    # One snapshot per part: parts is a small setting, not a data size.
-    snaps = (log.where(F.col("batch") == batch).groupBy("part")
-             .agg(F.max("snapshot").alias("snapshot")).orderBy("part").collect())
-    return spark.read.parquet(*[snapshot_path(table, r["snapshot"]) for r in snaps])
+    paths = [_part_path(table, ref) for ref in current[2].values() if ref]
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"the newest batch of {table} is empty")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)
+
+
+def _part_path(table: str, ref: str) -> str:
+    return f"{table.rstrip('/')}/{ref}"
+
+
+def write_bucketed(df: DataFrame, table: str, bucket: "F.Column", buckets: int) -> dict[int, str]:
+    """Write ``df`` split by ``bucket`` (values 0..buckets-1) in one job; return
+    the part references (relative paths, "" for empty buckets)."""
+    sid = new_snapshot_id()
+    df.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(snapshot_path(table, sid))
+    spark = df.sparkSession
+    present = {r[0] for r in spark.read.parquet(snapshot_path(table, sid)).select("_bucket").distinct().collect()}
+    return {b: (f"snapshots/{sid}/_bucket={b}" if b in present else "") for b in range(buckets)}
+
+
+def commit_batch(spark: SparkSession, table: str, tag: str, refs: dict[int, str]) -> str:
+    """Commit every part of a new batch in one log file, so it appears at once."""
+    batch = new_snapshot_id()
+    rows = [(batch, tag, b, len(refs), ref) for b, ref in sorted(refs.items())]
+    spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1).write.mode("append").json(parts_log_path(table))
+    return batch

@@ -96,12 +96,21 @@ def test_recommendation_store_merge(spark, tmp_path):
     cols = "customer_unique_id string, rank int, category_code long, category string, score double, " \
            "percent string, band string"
     table = str(tmp_path / "recs")
-    store.write_recommendations(spark.createDataFrame([("a", 1, 0, "x", 0.9, "90.00%", "high")], cols), table)
-    batch = spark.createDataFrame([("b", 1, 1, "y", 0.6, "60.00%", "high")], cols)
+    people = [f"p{i}" for i in range(40)]
+    stored = spark.createDataFrame([(p, 1, 0, "x", 0.9, "90.00%", "high") for p in people], cols)
+    store.write_recommendations(stored, table, buckets=8)
+    before = snapshots.current_parts(spark, table)[2]
+    batch = spark.createDataFrame([("p3", 1, 1, "y", 0.6, "60.00%", "high"),
+                                   ("new", 1, 1, "y", 0.4, "40.00%", "medium")], cols)
     store.upsert_recommendations(spark, table, batch)
+    after = snapshots.current_parts(spark, table)[2]
     store.upsert_recommendations(spark, table, batch)
-    got = sorted(r["customer_unique_id"] for r in store.read_recommendations(spark, table).collect())
-    assert got == ["a", "b"]
+    again = store.read_recommendations(spark, table)
+    rows = {r["customer_unique_id"]: r["category"] for r in again.collect()}
+    assert len(rows) == 41 and again.count() == 41
+    assert rows["p3"] == "y" and rows["new"] == "y" and rows["p4"] == "x"
+    touched = [b for b in range(8) if before[b] != after[b]]
+    assert 1 <= len(touched) <= 2  # only the buckets of p3 and new were rewritten
 
 
 def test_infer_csv_schema_keeps_zip_codes_as_text(spark, tmp_path):
