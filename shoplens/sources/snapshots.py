@@ -6,7 +6,9 @@ A table folder holds ``snapshots/<id>/`` (complete Parquet datasets) and
 first writes the whole new snapshot and only then appends its log entry, a
 single-file commit.  A reader takes the newest logged snapshot, so a job
 stopped at any point leaves the previous snapshot current and whole, and a
-rerun simply writes again.  One writer per table at a time is assumed.
+rerun simply writes again.  Tables written in parts (person buckets) use a
+second log, ``_parts_log``, described below.  One writer per table at a time
+is assumed.
 """
 
 from __future__ import annotations
