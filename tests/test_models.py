@@ -225,3 +225,17 @@ def test_models_predict_held_out_rows_of_separable_ranges(spark):
     booster = models.train_boosted_trees(train, n_rounds=30, seed=42)
     for preds in (forest.predict(test), booster.predict(test)):
         assert preds.where("prediction != category_code").count() == 0
+
+
+def test_stored_run_reproduces_its_predictions(spark, root, tmp_path):
+    from shoplens.plans import training
+    run = training.run_training(spark, root, str(tmp_path / "run"))
+    loaded = training.load_run(spark, run.path)
+    test = loaded.rows.where("is_test")
+    again = training.forest_predictions(loaded.forest, test).unionByName(
+        training.booster_predictions(loaded.booster, test))
+    saved = loaded.predictions.select(*again.columns)
+    assert again.exceptAll(saved).count() == 0 and saved.exceptAll(again).count() == 0
+    assert sorted(map(tuple, loaded.metrics.collect())) == sorted(map(tuple, run.metrics.collect()))
+    assert loaded.metrics.where("recall != accuracy").count() == 0 or all(
+        abs(r["recall"] - r["accuracy"]) < 1e-12 for r in loaded.metrics.collect())
