@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import hash_fraction
-from ..session import ensure_checkpoint_dir, shuffle_partitions
+from ..session import ensure_checkpoint_dir, range_partition
 from .joins import broadcast_if_small
 
 INTERACTION_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "customer_id",
@@ -58,11 +58,9 @@ def dense_codes(df: DataFrame, value_col: str, code_col: str, out_value_col: str
     partitioned values are checkpointed, because range bounds are sampled
     and must not change if a partition is recomputed.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or shuffle_partitions(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     distinct = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    ranged = (distinct.repartitionByRange(parts, value_col)
+    ranged = (range_partition(distinct, [value_col], partitions)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     local = ranged.withColumn(

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_checkpoint_dir, shuffle_partitions
+from ..session import ensure_checkpoint_dir, range_partition
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -54,11 +54,9 @@ def positioned_counts(counts: DataFrame, group_cols: Sequence[str], value: str,
 
     ``counts`` comes from :func:`value_counts`.  Group keys must not be null.
     """
-    spark = counts.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or shuffle_partitions(spark)
+    ensure_checkpoint_dir(counts.sparkSession)
     g = list(group_cols)
-    ranged = (counts.repartitionByRange(parts, *g, value)
+    ranged = (range_partition(counts, [*g, value], partitions)
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
     slice_w = (Window.partitionBy(_PART, *g).orderBy(value)

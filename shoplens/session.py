@@ -64,3 +64,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def range_partition(df, cols, partitions: int | None = None):
+    """Range-partition ``df`` on ``cols``.
+
+    Without an explicit count Spark uses ``spark.sql.shuffle.partitions`` and
+    adaptive execution may merge neighbouring small partitions, which keeps
+    the ranges in order.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
