@@ -102,7 +102,10 @@ def run_training(spark: SparkSession, root: str, path: str | None = None, test_s
     predictions = spark.read.parquet(f"{path}/predictions")
     metrics_with_selection(predictions).write.parquet(f"{path}/metrics")
     snapshots.commit(spark, path, "run", note=f"test_size={test_size} seed={seed}")
-    return load_run(spark, path)
+    run = load_run(spark, path)
+    # The reloaded forest has the same leaves: reuse the scoring tables already built.
+    run.forest._lookup = forest._lookup
+    return run
 
 
 def load_run(spark: SparkSession, path: str) -> TrainingRun:
