@@ -27,3 +27,18 @@ def test_scan_prunes_columns(spark, root):
     with contextlib.redirect_stdout(out):
         analytics.payment_mix(spark, root).explain(mode="formatted")
     assert "ReadSchema: struct<payment_type:string>" in out.getvalue()
+
+
+def _plan_tree(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue().split("\n\n")[0].splitlines()
+
+
+@pytest.mark.parametrize("job", [analytics.top_categories, analytics.category_price_stats],
+                         ids=lambda j: j.__name__)
+def test_items_are_aggregated_before_the_product_join(spark, root, job):
+    tree = _plan_tree(job(spark, root))
+    join_at = next(i for i, line in enumerate(tree) if "Join" in line)
+    assert any("HashAggregate" in line for line in tree[join_at + 1:])
