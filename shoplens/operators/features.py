@@ -75,6 +75,12 @@ def dense_codes(df: DataFrame, value_col: str, code_col: str, out_value_col: str
                         F.col(value_col).alias(out_value_col or value_col))
 
 
+def encode_column(df: DataFrame, column: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Add ``out``, the dense code of ``column`` (null for null values), and return the dictionary too."""
+    dictionary = dense_codes(df, column, out)
+    return df.join(dictionary, column, "left"), dictionary
+
+
 def category_dictionary(interactions: DataFrame) -> DataFrame:
     """category_code, category: codes of the category names of purchase rows."""
     return dense_codes(known_category(interactions), "product_category_name", "category_code", "category")

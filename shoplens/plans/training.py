@@ -108,6 +108,20 @@ def run_training(spark: SparkSession, root: str, path: str | None = None, test_s
     return run
 
 
+def save_run(run: TrainingRun, path: str) -> TrainingRun:
+    """Write a copy of a training run under ``path`` and return it as read back."""
+    spark = run.rows.sparkSession
+    run.rows.write.parquet(f"{path}/training_rows")
+    run.customers.write.parquet(f"{path}/customers")
+    run.categories.write.parquet(f"{path}/categories")
+    run.forest.save(f"{path}/models/{FOREST}")
+    run.booster.save(f"{path}/models/{BOOSTING}", spark)
+    run.predictions.write.parquet(f"{path}/predictions")
+    run.metrics.write.parquet(f"{path}/metrics")
+    snapshots.commit(spark, path, "run", note=f"copy of {run.path}")
+    return load_run(spark, path)
+
+
 def load_run(spark: SparkSession, path: str) -> TrainingRun:
     """Read back a committed training run."""
     if snapshots.current_snapshot(spark, path) is None:

@@ -249,3 +249,12 @@ def test_top_values_of_a_number_column_ties_in_number_order(spark):
     df = spark.createDataFrame([(v,) for v in (10, 9, 10, 9, 3)], "v long")
     got = [tuple(r) for r in profile.top_values(df, "v", 5).collect()]
     assert got == [("9", 2, 1), ("10", 2, 2), ("3", 1, 3)]
+
+
+def test_encode_column_example(spark):
+    from shoplens.operators.features import encode_column
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("a",), (None,)], "v string")
+    coded, dictionary = encode_column(df, "v", "code")
+    assert sorted((r.v or "", r.code if r.code is not None else -1) for r in coded.collect()) == [
+        ("", -1), ("a", 0), ("a", 0), ("b", 1), ("c", 2)]
+    assert dictionary.count() == 3

@@ -239,3 +239,11 @@ def test_stored_run_reproduces_its_predictions(spark, root, tmp_path):
     assert sorted(map(tuple, loaded.metrics.collect())) == sorted(map(tuple, run.metrics.collect()))
     assert loaded.metrics.where("recall != accuracy").count() == 0 or all(
         abs(r["recall"] - r["accuracy"]) < 1e-12 for r in loaded.metrics.collect())
+
+
+def test_save_run_copies_a_run(spark, root, tmp_path):
+    from shoplens.plans import training
+    run = training.run_training(spark, root, str(tmp_path / "run"))
+    copy = training.save_run(run, str(tmp_path / "copy"))
+    assert copy.predictions.exceptAll(run.predictions).count() == 0
+    assert copy.metrics.exceptAll(run.metrics).count() == 0
