@@ -247,3 +247,41 @@ def test_save_run_copies_a_run(spark, root, tmp_path):
     copy = training.save_run(run, str(tmp_path / "copy"))
     assert copy.predictions.exceptAll(run.predictions).count() == 0
     assert copy.metrics.exceptAll(run.metrics).count() == 0
+
+
+def _direct_tree(g, h, max_depth=6, lam=1.0, mcw=1.0):
+    """One class's tree grown node by node, written out directly."""
+    out = np.zeros_like(g)
+
+    def grow(lo, hi, depth):
+        gt, ht = g[lo:hi].sum(), h[lo:hi].sum()
+        best, split = 1e-6, None
+        if depth < max_depth:
+            gl = hl = 0.0
+            for s in range(lo, hi - 1):
+                gl, hl = gl + g[s], hl + h[s]
+                if hl < mcw or ht - hl < mcw:
+                    continue
+                gain = gl * gl / (hl + lam) + (gt - gl) ** 2 / (ht - hl + lam) - gt * gt / (ht + lam)
+                if gain > best:
+                    best, split = gain, s
+        if split is None:
+            out[lo:hi] = -gt / (ht + lam)
+        else:
+            grow(lo, split + 1, depth + 1)
+            grow(split + 1, hi, depth + 1)
+
+    grow(0, len(g), 0)
+    return out
+
+
+def test_level_wise_trees_match_direct_growth():
+    rng = np.random.default_rng(3)
+    params = models.BoostingParams()
+    for _ in range(150):
+        n_bins, n_cls = int(rng.integers(1, 40)), int(rng.integers(1, 6))
+        g = rng.normal(size=(n_bins, n_cls)) * rng.integers(1, 40, size=(n_bins, 1))
+        h = np.abs(rng.normal(size=(n_bins, n_cls))) * rng.integers(1, 4, size=(n_bins, 1)) + rng.choice([0.0, 0.5, 2.0])
+        got = models._grow_trees(g, h, params)
+        want = np.column_stack([_direct_tree(g[:, k], h[:, k]) for k in range(n_cls)])
+        assert np.allclose(got, want, atol=1e-9)
