@@ -285,3 +285,17 @@ def test_level_wise_trees_match_direct_growth():
         got = models._grow_trees(g, h, params)
         want = np.column_stack([_direct_tree(g[:, k], h[:, k]) for k in range(n_cls)])
         assert np.allclose(got, want, atol=1e-9)
+
+
+def test_hot_copies_are_chunked_without_changing_the_forest(spark, monkeypatch):
+    hot = [("same", 1, "p", "s", 7, 2)] * 9000
+    others = [(f"o{i}", 1, "p", "s", i % 13, i % 3) for i in range(200)]
+    train = spark.createDataFrame(hot + others, SCHEMA).repartition(4)
+    big = forest_ops.fit_forest(train, n_trees=6, seed=9, row_key=KEY)
+    monkeypatch.setattr(forest_ops, "COPY_CHUNK", 1000)
+    small = forest_ops.fit_forest(train, n_trees=6, seed=9, row_key=KEY)
+    a = sorted(map(tuple, big.leaves.select("tree", "value", "label", "weight").collect()))
+    b = sorted(map(tuple, small.leaves.select("tree", "value", "label", "weight").collect()))
+    assert a == b
+    hot_weights = [r["weight"] for r in big.leaves.where("value = 7 and label = 2").collect()]
+    assert len(hot_weights) == 6 and all(8500 < w < 9500 for w in hot_weights)
