@@ -149,3 +149,21 @@ def test_recommendations_resume_after_a_stop(spark, root, tmp_path):
     per_person = done.groupBy("customer_unique_id", "rank").count()
     assert per_person.where("count > 1").count() == 0
     assert done.select("customer_unique_id").distinct().count() == run.customers.count()
+
+
+def test_review_stream_counts_reviews_arriving_later(spark, root, tmp_path):
+    staged, source = str(tmp_path / "staged"), str(tmp_path / "src")
+    os.makedirs(staged)
+    os.makedirs(source)
+    _split_into_files(spark, root, "order_reviews", staged, parts=2)
+    shutil.copy(f"{staged}/order_reviews-0.parquet", source)
+    out = str(tmp_path / "out")
+    first = jobs.review_score_stream(spark, root, out, source=source).collect()
+    shutil.copy(f"{staged}/order_reviews-1.parquet", source)
+    final = jobs.review_score_stream(spark, root, out, source=source).collect()
+    reviews = read_table(spark, root, "order_reviews")
+    want = {r[0]: r[1] for r in reviews.where("review_score is not null").groupBy("review_score").count().collect()}
+    assert sum(r["reviews"] for r in first) < sum(want.values())
+    assert {r["review_score"]: r["reviews"] for r in final} == want
+    mean = reviews.agg(F.avg("review_score")).first()[0]
+    assert all(abs(r["mean_score"] - mean) < 1e-9 for r in final)
