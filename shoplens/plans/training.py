@@ -6,7 +6,9 @@ training side, evaluates both on the test side and selects the better one
 (ties go to boosting).  A run is written to one folder: the prepared
 training rows, both dictionaries, both models, the metrics and the test
 predictions, with a commit marker written last, so later jobs score and
-report without retraining.
+report without retraining.  Recommendations for every person are written in
+person buckets committed one by one, so a stopped job resumes where it
+stopped.
 """
 
 from __future__ import annotations
