@@ -201,8 +201,13 @@ def store_training_run(spark: SparkSession, root: str) -> DataFrame:
     return again.predictions.select("model", *KEY, "label", "prediction")
 
 
-def predict_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    return dense_person_scores(run_training(spark, root))
+def _run(spark: SparkSession, root: str, run_path: str | None) -> TrainingRun:
+    """A stored run when ``run_path`` is given, else a freshly trained one."""
+    return load_run(spark, run_path) if run_path else run_training(spark, root)
+
+
+def predict_probabilities(spark: SparkSession, root: str, run_path: str | None = None) -> DataFrame:
+    return dense_person_scores(_run(spark, root, run_path))
 
 
 PERSONS_PER_BUCKET = 2_000_000
@@ -221,7 +226,7 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: s
     buckets written by one call.  A stored training run at ``run_path`` is
     reused; otherwise one is trained.
     """
-    run = load_run(spark, run_path) if run_path else run_training(spark, root)
+    run = _run(spark, root, run_path)
     if buckets is None:
         buckets = min(256, max(1, -(-run.customers.count() // PERSONS_PER_BUCKET)))
     table = table or work_dir(spark, "recommendations")
@@ -242,14 +247,14 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: s
     return snapshots.read_parts(spark, table)
 
 
-def compare_trained_models(spark: SparkSession, root: str) -> DataFrame:
+def compare_trained_models(spark: SparkSession, root: str, run_path: str | None = None) -> DataFrame:
     """Metrics of the trained forest and booster side by side, marking the better model per metric."""
-    return evaluation.compare_models(run_training(spark, root).metrics, [FOREST, BOOSTING])
+    return evaluation.compare_models(_run(spark, root, run_path).metrics, [FOREST, BOOSTING])
 
 
-def trained_model_confusion(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def trained_model_confusion(spark: SparkSession, root: str, n: int = 10, run_path: str | None = None) -> DataFrame:
     """Each trained model's confusion counts over the n most frequent true categories."""
-    return evaluation.top_class_confusion(run_training(spark, root).predictions, n, by=["model"])
+    return evaluation.top_class_confusion(_run(spark, root, run_path).predictions, n, by=["model"])
 
 
 def model_settings_sweep(spark: SparkSession, root: str, seed: int = 42,

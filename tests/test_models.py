@@ -299,3 +299,14 @@ def test_hot_copies_are_chunked_without_changing_the_forest(spark, monkeypatch):
     assert a == b
     hot_weights = [r["weight"] for r in big.leaves.where("value = 7 and label = 2").collect()]
     assert len(hot_weights) == 6 and all(8500 < w < 9500 for w in hot_weights)
+
+
+def test_jobs_reuse_a_stored_run(spark, root, tmp_path):
+    from shoplens.plans import training
+    run = training.run_training(spark, root, str(tmp_path / "run"))
+    compared = training.compare_trained_models(spark, root, run_path=run.path)
+    assert compared.count() == 4
+    confusion = training.trained_model_confusion(spark, root, run_path=run.path)
+    assert {r["model"] for r in confusion.select("model").distinct().collect()} == {"random_forest", "boosted_trees"}
+    probs = training.predict_probabilities(spark, root, run_path=run.path)
+    assert probs.count() == run.customers.count() * run.categories.count()
