@@ -42,3 +42,19 @@ def test_items_are_aggregated_before_the_product_join(spark, root, job):
     tree = _plan_tree(job(spark, root))
     join_at = next(i for i, line in enumerate(tree) if "Join" in line)
     assert any("HashAggregate" in line for line in tree[join_at + 1:])
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from shoplens.operators.joins import broadcast_if_small
+    big = spark.range(0, 50).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(mode="extended")
+        return out.getvalue()
+
+    assert "broadcast" in plan(big.join(broadcast_if_small(small, max_rows=10), "k")).lower()
+    unmarked = big.join(broadcast_if_small(big.select("k"), max_rows=10), "k")
+    assert "ResolvedHint (strategy=broadcast)" not in plan(unmarked)
