@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,13 +24,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "shoplens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package's recommended settings.
+
+    The number of shuffle partitions stays the cluster's own unless given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,18 +46,22 @@ def build_session(master: str | None = "local[*]", app_name: str = "shoplens",
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder, setting one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared, reliable folder and
-    is used as is.  Only when it is unset (for example in a local test run)
-    is ``fallback`` (or a folder under the system temporary directory)
-    installed.
+    A folder given to ``setCheckpointDir`` or in ``spark.checkpoint.dir`` is
+    used as is.  Only a session on a ``local`` master may fall back to
+    ``fallback`` or a new temporary folder: on a cluster the executors could
+    not read it, so a missing folder is an error there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    current = spark.conf.get("spark.checkpoint.dir", None) or fallback
     if not current:
-        current = fallback or os.path.join(os.environ.get("TMPDIR", "/tmp"), "shoplens-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+    context.setCheckpointDir(current)
+    return context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
