@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from .common import in_batches
+
 #: How byte-level vocabularies of this family cut text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Words whose ids, and pairs of tokens whose border, a worker remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -159,7 +161,7 @@ class BytePairCodec:
                 found += map(self.words.__getitem__, self.pattern.findall(part))
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        if len(self.apart) > REMEMBERED_WORDS:
+        if len(self.apart) > REMEMBERED_PAIRS:
             self.apart.clear()
         return np.frombuffer(b"".join(found), np.uint32)
 
@@ -208,10 +210,10 @@ def encoded(spark: SparkSession, text: Column, path: str) -> Column:
     @F.pandas_udf("token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = shared.value.prepare()
-        for texts in batches:
+        for texts in (part for batch in batches for part in in_batches(batch)):
             rows = []
             for value in texts:
-                ids = codec.encode(value or "")
+                ids = codec.encode(value)
                 digest = hashlib.sha256(codec.digits.join(ids)[:-1]).hexdigest()
                 back = hashlib.sha256(codec.decode(ids).encode("utf-8")).hexdigest()
                 rows.append((ids.astype(np.int32), len(ids), digest, back))
