@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     """A bounded sample of labelled texts for fitting a classifier: texts, their labels, rows per label.
 
     ``labels`` has doc_id and ``label``.  About ``per_label`` rows of every
-    label value are drawn by a hash of their id, the same ones on every run;
+    label value are drawn by a hash of their id, the same ones in the same mixed order on every run;
     of these few rows the ids are broadcast to find their texts.  Exact copies
     count once, and rows without id, label or text not at all.
     """
@@ -50,7 +51,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     texts = (docs.select("doc_id", F.col("text").alias("sample_text")).where("length(sample_text) > 0")
              .join(F.broadcast(labels.where(draw < share)), "doc_id").select("sample_text", "sample_label").distinct())
-    rows = sorted(map(tuple, texts.collect()))
+    rows = sorted(map(tuple, texts.collect()), key=lambda row: (xxhash.xxh64_intdigest(row[0]), row))
     return [text for text, _ in rows], [value for _, value in rows], counts
 
 

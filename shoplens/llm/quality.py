@@ -2,8 +2,8 @@
 
 One Zstandard dictionary is built from good text and one from bad.  A text that
 resembles good text gets smaller with the first than with the second; the
-difference of both sizes, divided by their sum, is put through a logistic curve
-fitted to labelled texts.  Long texts are compressed in pieces, because later
+difference of both sizes, divided by the text's own, is put through a logistic
+curve fitted to labelled texts.  Long texts are compressed in pieces, because later
 parts of a text would otherwise be matched with earlier ones instead of the
 dictionaries.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from .common import calibrated, label_weights, labelled_texts
 
 PIECE = 2048
+#: Length of the segments that a dictionary is put together from.
+SEGMENT = 200
 LEVEL = 3
 
 
@@ -40,7 +42,7 @@ class QualityModel:
         return self.__dict__ | {"_compressors": None}
 
     def difference(self, text: str) -> float:
-        """(bad size - good size) / (bad size + good size); 0 for an empty text."""
+        """(size with the bad dictionary - size with the good one) / size; 0 for an empty text."""
         if self._compressors is None:
             self._compressors = []
             for raw in (self.good, self.bad):
@@ -49,7 +51,7 @@ class QualityModel:
                 self._compressors.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False))
         parts = pieces(text)
         good, bad = (sum(len(c.compress(p)) for p in parts) for c in self._compressors)
-        return (bad - good) / (bad + good) if parts else 0.0
+        return (bad - good) / sum(map(len, parts)) if parts else 0.0
 
     def score(self, text: str) -> float:
         """The estimated probability that a text is good."""
@@ -60,7 +62,7 @@ def dictionary(texts: list[str], size: int) -> bytes:
     """A Zstandard dictionary of about ``size`` bytes, or the texts themselves if they are too few."""
     samples = [piece for text in texts for piece in pieces(text)]
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=SEGMENT, d=8).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-size:] or b"\n" * 8
 

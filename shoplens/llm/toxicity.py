@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 
 from .common import calibrated, in_batches, label_weights, labelled_texts
 
-TABLE_BITS = 20
-#: Besides the whole token, its first letters are features.
+TABLE_BITS = 22
+#: Besides the whole token, its first letters are features; they count less, so that they
+#: decide only where a whole token is unknown.
 PREFIXES = (4, 5)
+STRENGTHS = (1.0, 0.4, 0.4)
+#: Rarer features get no weight.
+LEAST_COUNT = 5
 #: Tokens whose states are followed one after the other; blocks of this length are handled side by side.
 BLOCK = 128
 PRIME = np.uint64(0x100000001B3)
@@ -92,7 +96,7 @@ class Field:
         """
         if not len(tokens.text):
             return np.zeros(0), np.zeros((2, 2))
-        emission = np.exp(np.clip(self.weights[tokens.slots].sum(axis=0, dtype=float) + self.bias, -30, 30))
+        emission = np.exp(np.clip(self.bias + sum(self.weights[own] * s for own, s in zip(tokens.slots, STRENGTHS)), -30, 30))
         blocks = -(-tokens.count // BLOCK)
         first = np.cumsum(blocks) - blocks
         inside = np.arange(len(tokens.text)) - np.repeat(np.cumsum(tokens.count) - tokens.count, tokens.count)
@@ -145,25 +149,39 @@ class Field:
         for tokens, states in zip(batches, truth):
             previous = np.where(np.diff(tokens.text, prepend=-1) == 0, np.roll(states, 1), 0)
             observed += np.bincount(previous * 2 + states, minlength=4).reshape(2, 2)
-        size = len(self.weights)
+        # Features that occur often enough are numbered without gaps meanwhile; all others share the last number.
+        table = self.weights
+        counts = sum(np.bincount(t.slots.ravel(), minlength=len(table)) for t in batches)
+        present = np.flatnonzero(counts >= LEAST_COUNT)
+        size = len(present)
+        number = np.full(len(table), size, np.int32)
+        number[present] = np.arange(size)
+        hashed = [tokens.slots for tokens in batches]
+        for tokens in batches:
+            tokens.slots = number[tokens.slots]
+        self.weights = np.zeros(size + 1, np.float32)
         mean, square = np.zeros(size + 5), np.zeros(size + 5)
         for step in range(1, steps + 1):
             slope = np.zeros(size + 5)
-            slope[:size] -= 1e-3 * self.weights
+            slope[:size] -= 1e-3 * self.weights[:size]
             slope[size + 1:] += observed.ravel()
             for tokens, states in zip(batches, truth):
                 chance, expected = self.marginals(tokens)
                 rest = states - chance
-                for slots in tokens.slots:
-                    slope[:size] += np.bincount(slots, rest, minlength=size)
+                for slots, strength in zip(tokens.slots, STRENGTHS):
+                    slope[:size] += np.bincount(slots, rest * strength, minlength=size + 1)[:size]
                 slope[size] += rest.sum()
                 slope[size + 1:] -= expected.ravel()
             slope[size:] /= total ** 0.5
             mean, square = 0.8 * mean + 0.2 * slope, 0.95 * square + 0.05 * slope ** 2
             change = 0.5 * (mean / (1 - 0.8 ** step)) / (np.sqrt(square / (1 - 0.95 ** step)) + 1e-2)
-            self.weights += change[:size].astype(np.float32)
+            self.weights[:size] += change[:size].astype(np.float32)
             self.bias += change[size]
             self.moves += 0.2 * change[size + 1:].reshape(2, 2)
+        for tokens, slots in zip(batches, hashed):
+            tokens.slots = slots
+        table[present] = self.weights[:size]
+        self.weights = table
 
     def evidence(self, tokens: Tokens, chance: np.ndarray) -> np.ndarray:
         """The logarithm of the summed squares of each text's token probabilities.
