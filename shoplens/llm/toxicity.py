@@ -207,17 +207,16 @@ class Field:
 
 def token_states(batches: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndarray]:
     """1 for the tokens of toxic texts that are typical of these, by a log-likelihood test."""
-    seen = []
-    for tokens, label in zip(batches, toxic):
-        before = np.where(np.diff(tokens.text, prepend=-1) == 0, np.roll(tokens.hashes[0], 1), np.uint64(0))
-        pair = (before * np.uint64(0xC2B2AE3D27D4EB4F)) ^ tokens.slots.astype(np.uint64)
-        seen.append((pair.ravel(), tokens.slots.ravel(), np.tile(label[tokens.text], len(tokens.slots))))
-    pair, slots, label = map(np.concatenate, zip(*seen))
     counts = []
     for value in (0, 1):
-        own = label == value
-        _, first = np.unique(pair[own], return_index=True)
-        counts.append(np.bincount(slots[own][first], minlength=1 << TABLE_BITS))
+        pairs, slots = [], []
+        for tokens, label in zip(batches, toxic):
+            own = label[tokens.text] == value
+            before = np.where(np.diff(tokens.text, prepend=-1) == 0, np.roll(tokens.hashes[0], 1), np.uint64(0))[own]
+            slots.append(tokens.slots[:, own].ravel())
+            pairs.append(np.tile(before * np.uint64(0xC2B2AE3D27D4EB4F), len(PREFIXES) + 1) ^ slots[-1].astype(np.uint64))
+        _, first = np.unique(np.concatenate(pairs), return_index=True)
+        counts.append(np.bincount(np.concatenate(slots)[first], minlength=1 << TABLE_BITS))
     clean, bad = counts
     all_clean, all_bad = max(clean.sum(), 1), max(bad.sum(), 1)
     rate = (clean + bad) / (all_clean + all_bad)
@@ -228,7 +227,7 @@ def token_states(batches: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndar
     return [typical[tokens.slots].any(axis=0) & (label[tokens.text] == 1) for tokens, label in zip(batches, toxic)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, steps: int = 30) -> Field:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, steps: int = 30) -> Field:
     """Fit to ``labels`` (doc_id, toxic 0 or 1) of ``docs``, using about ``per_label`` texts of each label.
 
     Without texts of both labels every text scores the share of toxic labels.
@@ -244,7 +243,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, steps: int =
         batches.append(Tokens(batch))
         toxic.append(values[done:done + len(batch)])
         done += len(batch)
-    field.learn(batches, [s.astype(int) for s in token_states(batches, toxic)], steps)
+    states = [s.astype(int) for s in token_states(batches, toxic)]
+    for tokens in batches:
+        del tokens.hashes  # large, and no longer needed
+    field.learn(batches, states, steps)
     found = np.concatenate([field.evidence(t, field.marginals(t)[0]) for t in batches])
     field.slope, field.offset = calibrated(found, values, label_weights(values, counts))
     return field
