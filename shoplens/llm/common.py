@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.session import work_dir
 
 #: Characters of text that a Python worker turns into arrays at a time.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -151,7 +151,10 @@ class Field:
             observed += np.bincount(previous * 2 + states, minlength=4).reshape(2, 2)
         # Features that occur often enough are numbered without gaps meanwhile; all others share the last number.
         table = self.weights
-        counts = sum(np.bincount(t.slots.ravel(), minlength=len(table)) for t in batches)
+        counts = np.zeros(len(table), np.int32)
+        for tokens in batches:
+            found, times = np.unique(tokens.slots, return_counts=True)
+            counts[found] += times
         present = np.flatnonzero(counts >= LEAST_COUNT)
         size = len(present)
         number = np.full(len(table), size, np.int32)
@@ -217,13 +220,15 @@ def token_states(batches: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndar
             pairs.append(np.tile(before * np.uint64(0xC2B2AE3D27D4EB4F), len(PREFIXES) + 1) ^ slots[-1].astype(np.uint64))
         _, first = np.unique(np.concatenate(pairs), return_index=True)
         counts.append(np.bincount(np.concatenate(slots)[first], minlength=1 << TABLE_BITS))
-    clean, bad = counts
+        del pairs, slots, first
+    present = np.flatnonzero(counts[0] + counts[1])
+    clean, bad = (c[present] for c in counts)
     all_clean, all_bad = max(clean.sum(), 1), max(bad.sum(), 1)
     rate = (clean + bad) / (all_clean + all_bad)
     with np.errstate(divide="ignore", invalid="ignore"):
         test = 2 * (np.where(bad > 0, bad * np.log(bad / (rate * all_bad)), 0) + np.where(clean > 0, clean * np.log(clean / (rate * all_clean)), 0))
-    kinds = max((rate > 0).sum(), 1)
-    typical = (test > 2 * np.log(kinds) + 10) & (bad / all_bad > 10 * (clean + 0.5) / all_clean)
+    typical = np.zeros(1 << TABLE_BITS, bool)
+    typical[present] = (test > 2 * np.log(max(len(present), 1)) + 10) & (bad / all_bad > 10 * (clean + 0.5) / all_clean)
     return [typical[tokens.slots].any(axis=0) & (label[tokens.text] == 1) for tokens, label in zip(batches, toxic)]
 
 
