@@ -1,7 +1,8 @@
 """Exact duplicates of long documents, found by comparing lists of chunk identifiers.
 
-Texts are cut where their own content says so (at the first sentence or line
-end after a minimum length), so equal passages give equal chunks.  A chunk's
+Texts are cut where their own content says so (after five neighbouring letters
+of a certain third of all letters), so equal passages give equal chunks wherever
+they stand.  A chunk's
 identifier is a hash.  Before lists of identifiers are compared, every distinct
 chunk is sent once to the task of its identifier, which checks that no other
 text has the same one; if any has, all identifiers get longer and are checked
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from .common import staged, text_hash
 
-#: A chunk ends at the first sentence or line end after 512 characters, at 8,192 or at the text's end.
-CHUNKS = r"(?s).{512,8191}?(?:[.!?\n]|\z)|.{1,8192}"
+#: About a third of all letters: Latin ones whose code is divisible by 3, and ranges of Greek,
+#: Cyrillic, Chinese and Korean ones.  Five in a row end a chunk.
+CUT = "[" + "".join(f"\\x{{{code:x}}}" for code in range(0, 0x100, 3)) + r"\x{3b1}-\x{3b8}\x{430}-\x{43a}\x{4e00}-\x{6700}\x{ac00}-\x{ba00}]{5}"
+#: Chunks have about 900 characters in European languages, at least 64 and at most 8,192.
+CHUNKS = r"(?s).{64,8187}?(?:" + CUT + r"|\z)|.{1,8192}"
 
 
 def chunks(text: Column) -> Column:

@@ -139,5 +139,5 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     plan = plan.select(*[F.col(c).alias(f"plan_{c}") for c in plan.columns])
     same = (docs["doc_id"].eqNullSafe(plan["plan_doc_id"]) & docs["source"].eqNullSafe(plan["plan_source"])
             & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == plan["plan_text_hash"]))
-    joined = docs.join(plan, same).repartitionByRange("plan_position", "plan_text_hash")
-    return joined.sortWithinPartitions("plan_position", "plan_text_hash").drop(*plan.columns)
+    order = plan["plan_position"], plan["plan_text_hash"]
+    return docs.join(plan, same).repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[c] for c in docs.columns])
