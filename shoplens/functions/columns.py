@@ -62,7 +62,7 @@ def token_to_null(c: Column) -> Column:
 
 def pct(part: Column, total: Column, scale: int = 2) -> Column:
     """``part / total * 100`` rounded half-even; null when total is zero."""
-    return F.bround(F.try_divide(part.cast("double"), total.cast("double")) * F.lit(100.0), scale)
+    return F.bround(F.try_divide(part.cast("double") * F.lit(100.0), total.cast("double")), scale)
 
 
 def month_label(ts: Column) -> Column:

@@ -110,7 +110,7 @@ def category_price_stats(items: DataFrame, products: DataFrame, translation: Dat
 
     The median is computed only for the kept categories.
     """
-    prices = category_price_counts(items, products, translation)
+    prices = category_price_counts(items, products, translation).checkpoint()  # read for the means and the medians
     top = dearest_categories(prices, n)
     kept = prices.join(F.broadcast(top.select("category_display")), "category_display", "left_semi")
     medians = exact_quantiles(kept, "price", {"median_price": 0.5}, ["category_display"], weight="n")
@@ -123,7 +123,7 @@ def category_price_stats(items: DataFrame, products: DataFrame, translation: Dat
 def category_price_distribution(items: DataFrame, products: DataFrame, translation: DataFrame,
                                 n: int = 10) -> DataFrame:
     """Box statistics of price for each of the n categories with the highest mean price."""
-    prices = category_price_counts(items, products, translation)
+    prices = category_price_counts(items, products, translation).checkpoint()  # read for the means and the boxes
     top = dearest_categories(prices, n).select("category_display")
     kept = prices.join(F.broadcast(top), "category_display", "left_semi")
     return box_statistics(kept.select("category_display", F.col("price").cast("double").alias("price"), "n"),
@@ -222,13 +222,17 @@ def _repeats(name: str, df: DataFrame) -> DataFrame:
 
 
 def _orphans(name: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key is null or matches no parent key, and all child rows."""
+    """Child rows whose key is null or matches no parent key, and all child rows.
+
+    Child rows are counted per key first, so a key with very many rows is one
+    row in the join.
+    """
     keys = (parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
             .distinct().withColumn("_found", F.lit(True)))
-    matched = child.select(key).join(keys, key, "left")
-    return matched.agg(F.count_if(F.col("_found").isNull()).alias("bad_rows"),
-                       F.count(F.lit(1)).alias("total_rows")).select(
-        F.lit(name).alias("check"), "bad_rows", "total_rows")
+    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(keys, key, "left")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    return counted.agg(total(F.when(F.col("_found").isNull(), F.col("_rows"))).alias("bad_rows"),
+                       total("_rows").alias("total_rows")).select(F.lit(name).alias("check"), "bad_rows", "total_rows")
 
 
 def catalog_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -136,7 +136,11 @@ def box_statistics(df: DataFrame, value: str, group_cols: Sequence[str] = (),
         one = fences.select(F.struct(*fences.columns).alias("s")).scalar()
         joined = positioned.select(value, _C, *[one[c].alias(c) for c in fences.columns])
     outside = (v < F.col("_low_fence")) | (v > F.col("_high_fence"))
-    return (joined.groupBy(*g, "n", "q1", "median", "q3")
-            .agg(F.min(F.when(v >= F.col("_low_fence"), v)).alias("lower_whisker"),
+    known = ["n", "q1", "median", "q3"]
+    # Without groups one row comes back even for a column without values.
+    grouped = joined.groupBy(*g, *known) if g else joined.select(*known, value, _C, "_low_fence", "_high_fence").groupBy()
+    whole = [] if g else [F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"), *[F.max(c).alias(c) for c in known[1:]]]
+    return (grouped
+            .agg(*whole, F.min(F.when(v >= F.col("_low_fence"), v)).alias("lower_whisker"),
                  F.max(F.when(v <= F.col("_high_fence"), v)).alias("upper_whisker"),
-                 F.sum(F.when(outside, F.col(_C)).otherwise(F.lit(0))).cast("bigint").alias("outliers")))
+                 F.coalesce(F.sum(F.when(outside, F.col(_C)).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("outliers")))

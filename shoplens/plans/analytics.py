@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators import commerce, profile
 from ..sources.catalog import read_catalog, read_table
-from ..sources.schemas import CATALOG_TABLES
 
 
 def _tables(spark: SparkSession, root: str, *names: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -110,14 +109,8 @@ def table_size(spark: SparkSession, root: str) -> DataFrame:
     return profile.table_size(read_catalog(spark, root))
 
 
-def table_shape(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Shape of one table, or of every catalog table when ``table`` is None."""
-    names = [table] if table else list(CATALOG_TABLES)
-    parts = [profile.table_shape(read_table(spark, root, n), n) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_shape(spark: SparkSession, root: str, table: str = "order_items") -> DataFrame:
+    return profile.table_shape(read_table(spark, root, table), table)
 
 
 def null_profile(spark: SparkSession, root: str, table: str = "order_reviews") -> DataFrame:

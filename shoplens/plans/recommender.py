@@ -31,7 +31,8 @@ def customer_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, root: str) -> DataFrame:
-    return features.encode_interactions(interactions(spark, root))
+    """The training table; the joined purchase rows are kept once for both dictionaries and the encoding."""
+    return features.encode_interactions(features.known_category(interactions(spark, root)).checkpoint())
 
 
 def encode_interactions(spark: SparkSession, root: str) -> DataFrame:

@@ -16,5 +16,5 @@ r AS (
   FROM c
 )
 SELECT customer_unique_id, rank, category, items,
-       round(items * 100.0 / sum(items) OVER (PARTITION BY customer_unique_id), 2) AS share_pct
+       round_even(items * 100.0 / sum(items) OVER (PARTITION BY customer_unique_id), 2) AS share_pct
 FROM r WHERE rank <= 10

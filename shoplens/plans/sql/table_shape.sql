@@ -1,26 +1,2 @@
-SELECT 'shop_orders' AS table_name, count(*) AS row_count, CAST(5 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE customer_id IS NULL) + count(*) FILTER (WHERE order_status IS NULL) + count(*) FILTER (WHERE order_purchase_timestamp IS NULL) + count(*) FILTER (WHERE order_delivered_timestamp IS NULL) AS BIGINT) AS null_cells FROM shop_orders
-UNION ALL
-SELECT 'shop_customers' AS table_name, count(*) AS row_count, CAST(5 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE customer_id IS NULL) + count(*) FILTER (WHERE customer_unique_id IS NULL) + count(*) FILTER (WHERE customer_zip_code IS NULL) + count(*) FILTER (WHERE customer_city IS NULL) + count(*) FILTER (WHERE customer_state IS NULL) AS BIGINT) AS null_cells FROM shop_customers
-UNION ALL
 SELECT 'order_items' AS table_name, count(*) AS row_count, CAST(6 AS INTEGER) AS column_count,
        CAST(count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE order_item_id IS NULL) + count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE seller_id IS NULL) + count(*) FILTER (WHERE (price IS NULL OR isnan(price))) + count(*) FILTER (WHERE (freight_value IS NULL OR isnan(freight_value))) AS BIGINT) AS null_cells FROM order_items
-UNION ALL
-SELECT 'products' AS table_name, count(*) AS row_count, CAST(6 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE product_category_name IS NULL) + count(*) FILTER (WHERE (product_weight_g IS NULL OR isnan(product_weight_g))) + count(*) FILTER (WHERE (product_length_cm IS NULL OR isnan(product_length_cm))) + count(*) FILTER (WHERE (product_height_cm IS NULL OR isnan(product_height_cm))) + count(*) FILTER (WHERE (product_width_cm IS NULL OR isnan(product_width_cm))) AS BIGINT) AS null_cells FROM products
-UNION ALL
-SELECT 'order_payments' AS table_name, count(*) AS row_count, CAST(5 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE payment_sequential IS NULL) + count(*) FILTER (WHERE payment_type IS NULL) + count(*) FILTER (WHERE payment_installments IS NULL) + count(*) FILTER (WHERE (payment_value IS NULL OR isnan(payment_value))) AS BIGINT) AS null_cells FROM order_payments
-UNION ALL
-SELECT 'order_reviews' AS table_name, count(*) AS row_count, CAST(7 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE review_id IS NULL) + count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE review_score IS NULL) + count(*) FILTER (WHERE review_comment_title IS NULL) + count(*) FILTER (WHERE review_comment_message IS NULL) + count(*) FILTER (WHERE review_creation_date IS NULL) + count(*) FILTER (WHERE review_answer_timestamp IS NULL) AS BIGINT) AS null_cells FROM order_reviews
-UNION ALL
-SELECT 'sellers' AS table_name, count(*) AS row_count, CAST(4 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE seller_id IS NULL) + count(*) FILTER (WHERE seller_zip_code IS NULL) + count(*) FILTER (WHERE seller_city IS NULL) + count(*) FILTER (WHERE seller_state IS NULL) AS BIGINT) AS null_cells FROM sellers
-UNION ALL
-SELECT 'geolocation' AS table_name, count(*) AS row_count, CAST(5 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE geolocation_zip_code IS NULL) + count(*) FILTER (WHERE (geolocation_lat IS NULL OR isnan(geolocation_lat))) + count(*) FILTER (WHERE (geolocation_lng IS NULL OR isnan(geolocation_lng))) + count(*) FILTER (WHERE geolocation_city IS NULL) + count(*) FILTER (WHERE geolocation_state IS NULL) AS BIGINT) AS null_cells FROM geolocation
-UNION ALL
-SELECT 'category_translation' AS table_name, count(*) AS row_count, CAST(2 AS INTEGER) AS column_count,
-       CAST(count(*) FILTER (WHERE product_category_name IS NULL) + count(*) FILTER (WHERE product_category_name_english IS NULL) AS BIGINT) AS null_cells FROM category_translation

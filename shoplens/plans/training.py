@@ -24,7 +24,7 @@ from ..operators.models import BoostingModel
 from ..operators.models import train_boosted_trees as fit_booster
 from ..session import work_dir
 from ..sources import snapshots
-from .recommender import interactions
+from .recommender import encoded, interactions
 from .store import person_bucket
 
 KEY = list(features.ROW_KEY)
@@ -173,7 +173,7 @@ def recommendations(run: TrainingRun, k: int = 5) -> DataFrame:
 # ---- jobs taking (spark, root) ---------------------------------------------
 
 def _split_rows(spark: SparkSession, root: str, test_size: float, seed: int):
-    rows = features.train_test_split(features.encode_interactions(interactions(spark, root)), test_size, seed)
+    rows = features.train_test_split(encoded(spark, root), test_size, seed).checkpoint()
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
 
@@ -187,7 +187,8 @@ def train_random_forest(spark: SparkSession, root: str, n_trees: int = 100, test
 def train_boosted_trees(spark: SparkSession, root: str, n_rounds: int = 100, test_size: float = 0.2,
                         seed: int = 42) -> DataFrame:
     train, test = _split_rows(spark, root, test_size, seed)
-    return booster_predictions(fit_booster(train, n_rounds, seed), test).drop("model")
+    num_codes = (train.agg(F.max("category_code")).first()[0] or 0) + 1
+    return booster_predictions(fit_booster(train, n_rounds, seed, num_codes=num_codes), test).drop("model")
 
 
 def train_and_compare_models(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42,
@@ -214,17 +215,15 @@ PERSONS_PER_BUCKET = 2_000_000
 
 
 def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: str | None = None,
-                            run_path: str | None = None, buckets: int | None = None,
-                            max_buckets: int | None = None) -> DataFrame:
+                            run_path: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write every eligible person's top-k recommendations to ``table`` and read them back.
 
     Persons are hashed into ``buckets``; each bucket is scored, written and
     committed on its own, so after a stop a rerun with the same ``table``
     (and ``run_path``) resumes with the buckets still missing and no person
     is lost or written twice.  By default there is one bucket per
-    ``PERSONS_PER_BUCKET`` persons (1 to 256).  ``max_buckets`` limits the
-    buckets written by one call.  A stored training run at ``run_path`` is
-    reused; otherwise one is trained.
+    ``PERSONS_PER_BUCKET`` persons (1 to 256).  A stored training run at
+    ``run_path`` is reused; otherwise one is trained.
     """
     run = _run(spark, root, run_path)
     if buckets is None:
@@ -232,19 +231,13 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: s
     table = table or work_dir(spark, "recommendations")
     tag = f"{run.path}|k={k}"
     batch, done = snapshots.open_batch(spark, table, tag, buckets)
-    written = 0
-    for b in range(buckets):
-        if b in done or (max_buckets is not None and written >= max_buckets):
-            continue
+    for b in sorted(set(range(buckets)) - done):
         persons = run.customers.where(person_bucket(buckets) == b)
         part_run = TrainingRun(run.path, run.rows, persons, run.categories, run.forest, run.booster,
                                run.metrics, run.predictions)
-        recs = recommendations(part_run, k).select("customer_unique_id", "rank", "category", "score",
-                                                   "percent", "band")
-        sid = snapshots.write_snapshot(recs, table)
+        sid = snapshots.write_snapshot(recommendations(part_run, k), table)
         snapshots.commit_part(spark, table, batch, tag, b, buckets, f"snapshots/{sid}")
-        written += 1
-    return snapshots.read_parts(spark, table)
+    return snapshots.read_parts(spark, table).select("customer_unique_id", "rank", "category", "score", "percent", "band")
 
 
 def compare_trained_models(spark: SparkSession, root: str, run_path: str | None = None) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from . import snapshots
 from .schemas import CATALOG_TABLES, TABLE_SCHEMAS
 
 
@@ -19,10 +21,20 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one catalog table under its declared schema."""
+    """Read one catalog table under its declared schema.
+
+    ``root`` holds one Parquet file or folder (or CSV file) per table, or is
+    the output folder of ``load_catalog``, whose newest load is read.
+    """
     schema = TABLE_SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(table_path(root, name, fmt))
+        try:
+            return spark.read.schema(schema).parquet(table_path(root, name, fmt))
+        except AnalysisException as missing:
+            load = snapshots.current_snapshot(spark, root) if "PATH_NOT_FOUND" in str(missing) else None
+            if load is None:
+                raise
+            return spark.read.schema(schema).parquet(f"{snapshots.snapshot_path(root, load)}/{name}")
     if fmt == "csv":
         from .csv import read_csv_table
         return read_csv_table(spark, table_path(root, name, fmt), schema)

@@ -78,7 +78,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 # A large output can be written as ``parts`` independent pieces (for
 # example, persons hashed into buckets), each committed on its own in
 # ``_parts_log``.  A rerun of the same batch writes only the pieces still
-# missing; readers take the newest batch whose pieces are all committed.
+# missing; readers take the batch that was completed last.
 
 PARTS_SCHEMA = "batch string, tag string, part int, parts int, snapshot string"
 
@@ -117,7 +117,10 @@ def commit_part(spark: SparkSession, table: str, batch: str, tag: str, part: int
 
 
 def current_parts(spark: SparkSession, table: str) -> tuple[str, int, dict[int, str]] | None:
-    """(batch, parts, {part: snapshot path}) of the newest complete batch, or None.
+    """(batch, parts, {part: snapshot path}) of the batch completed last, or None.
+
+    Ids begin with the time they were made at.  A batch committed at once is as
+    new as its own id, one committed part by part as its newest part.
 
     A part's snapshot is a path relative to the table; an empty string marks
     a part without rows.
@@ -125,8 +128,9 @@ def current_parts(spark: SparkSession, table: str) -> tuple[str, int, dict[int,
     log = _parts_log(spark, table)
     if log is None:
         return None
-    complete = (log.groupBy("batch", "parts").agg(F.countDistinct("part").alias("n"))
-                .where(F.col("n") == F.col("parts")).orderBy(F.desc("batch")).limit(1).collect())
+    newest = F.greatest("batch", F.max(F.regexp_extract("snapshot", "^snapshots/([^/]*)", 1)))
+    complete = (log.groupBy("batch", "parts").agg(F.countDistinct("part").alias("n"), newest.alias("completed"))
+                .where(F.col("n") == F.col("parts")).orderBy(F.desc("completed")).limit(1).collect())
     if not complete:
         return None
     batch, parts = complete[0]["batch"], complete[0]["parts"]

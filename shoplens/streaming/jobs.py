@@ -31,19 +31,16 @@ MONEY = "decimal(38,2)"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-FILES_PER_BATCH = 64
-
-
-def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of one table, oldest first, under its declared schema.
 
-    ``files_per_batch`` bounds the work of one micro-batch; the result does
-    not depend on it.
+    ``files_per_batch`` can bound the work of one micro-batch; by default each
+    takes all files there are.  The result does not depend on it.
     """
-    return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(source))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def table_source(root: str, name: str) -> str:
@@ -72,7 +69,7 @@ def _run_complete(agg: DataFrame, out: str, finish: Callable[[DataFrame], DataFr
 
 
 def monthly_orders_stream(spark: SparkSession, root: str, out: str | None = None,
-                          source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                          source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Orders per purchase month, kept current as order files arrive."""
     out = out or work_dir(spark, "streams/monthly_orders")
     orders = stream_table(spark, source or table_source(root, "shop_orders"), "shop_orders", files_per_batch)
@@ -87,7 +84,7 @@ def _rank_states(batch: DataFrame) -> DataFrame:
 
 
 def orders_by_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                           source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Orders per customer state, kept current as orders arrive; customers are a fixed table."""
     out = out or work_dir(spark, "streams/orders_by_state")
     orders = stream_table(spark, source or table_source(root, "shop_orders"), "shop_orders", files_per_batch)
@@ -99,7 +96,7 @@ def orders_by_state_stream(spark: SparkSession, root: str, out: str | None = Non
 
 
 def payment_summary_stream(spark: SparkSession, root: str, out: str | None = None,
-                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                           source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Payment totals (exact cents), means and counts per type, kept current."""
     out = out or work_dir(spark, "streams/payment_summary")
     payments = stream_table(spark, source or table_source(root, "order_payments"), "order_payments", files_per_batch)
@@ -116,7 +113,7 @@ def payment_summary_stream(spark: SparkSession, root: str, out: str | None = Non
 
 
 def review_score_stream(spark: SparkSession, root: str, out: str | None = None,
-                        source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                        source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Reviews per score and the overall mean score, kept current."""
     out = out or work_dir(spark, "streams/review_score")
     reviews = stream_table(spark, source or table_source(root, "order_reviews"), "order_reviews", files_per_batch)
@@ -131,7 +128,7 @@ def review_score_stream(spark: SparkSession, root: str, out: str | None = None,
 
 
 def category_sales_stream(spark: SparkSession, root: str, out: str | None = None,
-                          source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                          source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Item rows per category display name, kept current as items arrive."""
     out = out or work_dir(spark, "streams/category_sales")
     items = stream_table(spark, source or table_source(root, "order_items"), "order_items", files_per_batch)
@@ -151,7 +148,7 @@ def category_sales_stream(spark: SparkSession, root: str, out: str | None = None
 
 
 def order_dedup_stream(spark: SparkSession, root: str, out: str | None = None,
-                       source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                       source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Append each first-seen order to ``out/result``; later copies are dropped."""
     out = out or work_dir(spark, "streams/order_dedup")
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:

@@ -64,7 +64,7 @@ def test_box_stats_match_definition(spark, rows, parts):
     got = profile.box_stats(_frame(spark, rows, parts), "x").collect()
     s = np.array(sorted(x for x, _ in rows if x is not None and not math.isnan(x)))
     if len(s) == 0:
-        assert got == []
+        assert [(r["n"], r["outliers"]) for r in got] == [(0, 0)]
         return
     r = got[0]
     q1, q3 = np.quantile(s, 0.25), np.quantile(s, 0.75)

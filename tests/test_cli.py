@@ -8,6 +8,12 @@ def test_find_job():
     assert find_job("orders_by_state") is analytics.orders_by_state
 
 
+def test_job_options(spark, root, tmp_path):
+    out = str(tmp_path / "cities")
+    assert main(["top_values", root, "--set", "column=customer_state", "--set", "n=3", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_main_writes_parquet(spark, root, tmp_path):
     out = str(tmp_path / "states")
     assert main(["orders_by_state", root, "--out", out]) == 0

@@ -224,7 +224,7 @@ def test_profiles_of_an_empty_table(spark):
     assert [(r["column_name"], r["count"], r["top_value"]) for r in profile.describe_categorical(df).collect()] == [
         ("a", 0, None)]
     assert profile.value_histogram(df, "x").count() == 0
-    assert profile.box_stats(df, "x").count() == 0
+    assert [(r["n"], r["median"], r["outliers"]) for r in profile.box_stats(df, "x").collect()] == [(0, None, 0)]
     shape = profile.table_shape(df, "t").first()
     assert (shape["row_count"], shape["column_count"], shape["null_cells"]) == (0, 3, 0)
     prof = profile.profile_table(df).collect()

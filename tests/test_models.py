@@ -310,3 +310,14 @@ def test_jobs_reuse_a_stored_run(spark, root, tmp_path):
     assert {r["model"] for r in confusion.select("model").distinct().collect()} == {"random_forest", "boosted_trees"}
     probs = training.predict_probabilities(spark, root, run_path=run.path)
     assert probs.count() == run.customers.count() * run.categories.count()
+
+
+@pytest.mark.parametrize("widths", [(1000, 1000, 1000), (1490, 3, 1507), (5, 3, 2992)])
+def test_booster_finds_range_borders_exactly(spark, widths):
+    """Three ranges of persons with one category each, far more persons than bins."""
+    labels = [label for label, width in zip((4, 0, 2), widths) for _ in range(width)]
+    rows = spark.createDataFrame([(i, label) for i, label in enumerate(labels) for _ in range(3)],
+                                 "customer_code bigint, category_code bigint").checkpoint()
+    model = models.train_boosted_trees(rows, n_rounds=100, num_codes=5)
+    assert model.predict(rows).where("prediction <> category_code").count() == 0
+    assert len(model.edges) <= 255 + 64

@@ -21,7 +21,7 @@ def test_recommender_jobs_match_reference_sql(spark, request, name, which):
     got = getattr(recommender, name)(spark, root)
     expected = duckdb_frame(reference_sql(name), root)
     # Shares are rounded half-even here and half-away-from-zero in the reference SQL.
-    assert_same_rows(got, expected, abs_tol=0.0100001 if name == "customer_category_history" else 1e-9)
+    assert_same_rows(got, expected, abs_tol=1e-9)
 
 
 def test_dense_codes_do_not_depend_on_partitioning(spark):

@@ -135,13 +135,23 @@ def test_load_catalog_from_csv_equals_parquet(spark, odd_root, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_recommendations_resume_after_a_stop(spark, root, tmp_path):
+def test_recommendations_resume_after_a_stop(spark, root, tmp_path, monkeypatch):
     from shoplens.plans import training
     run = training.run_training(spark, root, str(tmp_path / "run"))
     table = str(tmp_path / "recs")
     # Stop after three of eight buckets: readers see no complete batch yet.
-    with pytest.raises(FileNotFoundError):
-        training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8, max_buckets=3)
+    commit = snapshots.commit_part
+
+    def stop_at_fourth(*args):
+        if args[4] == 3:
+            raise InterruptedError
+        commit(*args)
+
+    monkeypatch.setattr(snapshots, "commit_part", stop_at_fourth)
+    with pytest.raises(InterruptedError):
+        training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8)
+    monkeypatch.undo()
+    assert snapshots.current_parts(spark, table) is None
     first = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
     done = training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8)
     log = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
@@ -149,6 +159,10 @@ def test_recommendations_resume_after_a_stop(spark, root, tmp_path):
     per_person = done.groupBy("customer_unique_id", "rank").count()
     assert per_person.where("count > 1").count() == 0
     assert done.select("customer_unique_id").distinct().count() == run.customers.count()
+    # A batch as recommend_categories gives it can be merged into the stored table.
+    one = training.recommendations(run, 5).where("rank <= 2").limit(2)
+    store.upsert_recommendations(spark, table, one)
+    assert store.read_recommendations(spark, table).columns == one.columns
 
 
 def test_review_stream_counts_reviews_arriving_later(spark, root, tmp_path):
