@@ -210,17 +210,15 @@ class Field:
 
 def token_states(batches: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndarray]:
     """1 for the tokens of toxic texts that are typical of these, by a log-likelihood test."""
-    counts = []
+    counts = np.zeros((2, 1 << TABLE_BITS), np.int32)
     for value in (0, 1):
-        pairs, slots = [], []
-        for tokens, label in zip(batches, toxic):
-            own = label[tokens.text] == value
-            before = np.where(np.diff(tokens.text, prepend=-1) == 0, np.roll(tokens.hashes[0], 1), np.uint64(0))[own]
-            slots.append(tokens.slots[:, own].ravel())
-            pairs.append(np.tile(before * np.uint64(0xC2B2AE3D27D4EB4F), len(PREFIXES) + 1) ^ slots[-1].astype(np.uint64))
-        _, first = np.unique(np.concatenate(pairs), return_index=True)
-        counts.append(np.bincount(np.concatenate(slots)[first], minlength=1 << TABLE_BITS))
-        del pairs, slots, first
+        chosen = [label[tokens.text] == value for tokens, label in zip(batches, toxic)]
+        before = np.concatenate([np.where(np.diff(t.text, prepend=-1) == 0, np.roll(t.hashes[0], 1), np.uint64(0))[own]
+                                 for t, own in zip(batches, chosen)])
+        for kind in range(len(STRENGTHS)):
+            slots = np.concatenate([t.slots[kind, own] for t, own in zip(batches, chosen)])
+            _, first = np.unique((before * np.uint64(0xC2B2AE3D27D4EB4F)) ^ slots.astype(np.uint64), return_index=True)
+            np.add.at(counts[value], slots[first], 1)
     present = np.flatnonzero(counts[0] + counts[1])
     clean, bad = (c[present] for c in counts)
     all_clean, all_bad = max(clean.sum(), 1), max(bad.sum(), 1)
@@ -250,7 +248,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, steps: int =
         done += len(batch)
     states = [s.astype(int) for s in token_states(batches, toxic)]
     for tokens in batches:
-        del tokens.hashes  # large, and no longer needed
+        del tokens.hashes, tokens.start, tokens.end  # large, and no longer needed
     field.learn(batches, states, steps)
     found = np.concatenate([field.evidence(t, field.marginals(t)[0]) for t in batches])
     field.slope, field.offset = calibrated(found, values, label_weights(values, counts))
