@@ -279,3 +279,28 @@ def model_settings_sweep(spark: SparkSession, root: str, seed: int = 42,
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def recommendation_hit_rate(spark: SparkSession, root: str, run_path: str | None = None) -> DataFrame:
+    """How often a held-out purchase's category is among the first k recommended, for k from 1 to 10.
+
+    The baseline recommends everyone the categories with the most training rows.
+    """
+    run = _run(spark, root, run_path)
+    test = run.rows.where("is_test").select("customer_unique_id", "category_code")
+    advised = recommendations(run, 10).select("customer_unique_id", "category_code", F.col("rank").alias("model_rank"))
+    sold = run.rows.where("not is_test").groupBy("category_code").agg(F.count(F.lit(1)).alias("sold"))
+    most = (run.categories.select("category_code").join(sold, "category_code", "left")
+            .orderBy(F.coalesce("sold", F.lit(0)).desc(), "category_code").limit(10))
+    place = {row["category_code"]: number for number, row in enumerate(most.collect(), start=1)}
+    baseline = F.lit(None).cast("int")
+    for code, number in place.items():
+        baseline = F.when(F.col("category_code") == code, number).otherwise(baseline)
+    # At most 11 x 11 rows: how often each pair of places occurs.
+    places = (test.join(advised, ["customer_unique_id", "category_code"], "left")
+              .groupBy("model_rank", baseline.alias("baseline_rank")).agg(F.count(F.lit(1)).alias("n")))
+    hits = lambda rank: F.coalesce(F.sum(F.when(F.col(rank) <= F.col("k"), F.col("n"))), F.lit(0))
+    rates = places.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(10)))).groupBy("k").agg(
+        F.sum("n").alias("test_rows"), hits("model_rank").alias("model_hits"), hits("baseline_rank").alias("baseline_hits"))
+    return rates.select("*", (F.col("model_hits") / F.col("test_rows")).alias("model_hit_rate"),
+                        (F.col("baseline_hits") / F.col("test_rows")).alias("baseline_hit_rate"))
