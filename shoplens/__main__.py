@@ -15,10 +15,10 @@ import argparse
 import ast
 import sys
 
-from .plans import analytics, recommender, reports, training
+from .plans import analytics, persons, recommender, reports, sales, training
 from .streaming import jobs as streams
 
-MODULES = (analytics, recommender, training, reports, streams)
+MODULES = (analytics, recommender, training, reports, persons, sales, streams)
 
 
 def find_job(name: str):

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import INTEGER_TYPES, is_numeric, thousands
 from ..operators import approx, commerce, profile, recommend
 from ..session import work_dir
 from ..sources import snapshots
@@ -112,6 +113,55 @@ def relational_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _figures(report: str, df: DataFrame, key: str | None = None) -> DataFrame:
+    """Every number of ``df`` as a row of its own: report, item, measure, value, label."""
+    item = F.coalesce(F.col(key).cast("string"), F.lit("(none)")) if key else F.lit("(all)")
+    numbers = []
+    for field in df.schema.fields:
+        if field.name != key and is_numeric(field.dataType):
+            whole = isinstance(field.dataType, INTEGER_TYPES)
+            numbers.append(F.struct(
+                F.lit(field.name).alias("measure"), F.col(field.name).cast("double").alias("value"),
+                (thousands(F.col(field.name)) if whole else F.lit(None).cast("string")).alias("label")))
+    return df.select(F.lit(report).alias("report"), item.alias("item"), F.inline(F.array(*numbers)))
+
+
+def report_from_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the nine CSV exports ``<table>.csv`` of ``root`` and write the overview and
+    relational figures of the loaded tables as one report table.
+
+    One row per figure: report, item (``(none)`` for a missing key, ``(all)``
+    for totals), measure, value, and for whole numbers a label with thousands
+    separators.  ``out`` gets the loaded tables (``catalog``) and the report
+    (``report``).  A malformed number or timestamp fails the job before
+    anything is committed.
+    """
+    out = out or work_dir(spark, "csv_report")
+    load_tables(spark, root, f"{out}/catalog", "csv")
+    t = read_catalog(spark, f"{out}/catalog")
+    orders, payments, reviews = t["shop_orders"], t["order_payments"], t["order_reviews"]
+    sales = (t["order_items"], t["products"], t["category_translation"])
+    parts = [
+        _figures("overview_kpis", commerce.overview_kpis(orders, t["shop_customers"], t["products"], t["sellers"])),
+        _figures("table_inventory", profile.table_inventory(t), "table_name"),
+        _figures("table_size", profile.table_size(t), "table_name"),
+        _figures("monthly_orders", commerce.monthly_orders(orders), "month"),
+        _figures("orders_by_state", commerce.orders_by_state(orders, t["shop_customers"]), "customer_state"),
+        _figures("top_categories", commerce.top_categories(*sales, 15), "category_display"),
+        _figures("category_price_stats", commerce.category_price_stats(*sales, 10), "category_display"),
+        _figures("payment_mix", commerce.payment_mix(payments), "payment_type"),
+        _figures("payment_summary", commerce.payment_summary(payments), "payment_type"),
+        _figures("installment_distribution", commerce.installment_distribution(payments, 10), "payment_installments"),
+        _figures("review_score_distribution", commerce.review_score_distribution(reviews), "review_score"),
+        _figures("review_summary", commerce.review_summary(reviews)),
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    snapshots.publish(report, f"{out}/report", note="csv report")
+    return snapshots.read_current(spark, f"{out}/report")
+
+
 def recommend_for_customer(spark: SparkSession, root: str, customers: list[str] | None = None,
                            run_path: str | None = None, k: int = 5) -> DataFrame:
     """The single-customer view for the listed persons (everyone on record by default):
