@@ -87,14 +87,14 @@ def display_name(name: str) -> str:
     return "_".join(part[:1].upper() + part[1:].lower() for part in name.split("_"))
 
 
-def hash_fraction(seed: int, cols: list[str]) -> Column:
+def hash_fraction(seed: int, cols: list[str | Column]) -> Column:
     """A number in [0, 1) from the MD5 of ``seed|col1|col2...``.
 
     The first eight hex digits of the digest, read as an unsigned number and
     divided by 2^32.  It depends only on the row's values, so a split built
     on it is the same on any partitioning and for exact copies of a row.
     """
-    text = F.concat_ws("|", F.lit(str(seed)), *[F.col(c).cast("string") for c in cols])
+    text = F.concat_ws("|", F.lit(str(seed)), *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
     digits = F.substring(F.md5(text), 1, 8)
     return F.conv(digits, 16, 10).cast("double") / F.lit(float(2 ** 32))
 

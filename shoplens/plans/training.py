@@ -104,10 +104,7 @@ def run_training(spark: SparkSession, root: str, path: str | None = None, test_s
     predictions = spark.read.parquet(f"{path}/predictions")
     metrics_with_selection(predictions).write.parquet(f"{path}/metrics")
     snapshots.commit(spark, path, "run", note=f"test_size={test_size} seed={seed}")
-    run = load_run(spark, path)
-    # The reloaded forest has the same leaves: reuse the scoring tables already built.
-    run.forest._lookup = forest._lookup
-    return run
+    return load_run(spark, path)
 
 
 def save_run(run: TrainingRun, path: str) -> TrainingRun:
@@ -265,10 +262,10 @@ def model_settings_sweep(spark: SparkSession, root: str, seed: int = 42,
         rows = features.train_test_split(encoded, test_size, seed).checkpoint(eager=True)
         train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
         forest = fit_forest(train.select("customer_code", "category_code", *KEY), max(sizes), seed, row_key=KEY)
-        shares = forest.tree_shares(test, max(sizes)).checkpoint(eager=True)
+        sources = forest.sources(test).checkpoint(eager=True)
         boosters = fit_booster(train, max(sizes), seed, checkpoints=list(sizes))
         for n in sizes:
-            best = NearestValueForest.most_probable(NearestValueForest.average(shares, n))
+            best = forest.most_probable(forest.average(sources, n))
             forest_preds = _labelled(forest.attach_predictions(test, best), FOREST)
             preds = forest_preds.unionByName(booster_predictions(boosters[n], test))
             metrics = evaluation.classification_metrics(preds).select(

@@ -59,13 +59,12 @@ def _brute_force_scores(leaves, queries, n_trees):
 
 @pytest.mark.parametrize("scale", [1.0, 0.5])
 def test_forest_matches_its_definition(spark, scale):
-    """Integer features use the gap lookup; halved (fractional) features the general fill."""
+    """At present values, between them, halfway, and outside their range; whole and fractional."""
     rng = random.Random(7)
     triples = [(rng.randrange(40), rng.randrange(4)) for _ in range(120)]
     train = _rows(spark, triples).repartition(3).withColumn(
         "customer_code", F.col("customer_code").cast("double") * F.lit(scale))
     fitted = forest_ops.fit_forest(train, n_trees=12, seed=5, row_key=KEY)
-    assert (fitted.lookup_tables()["gaps"] is not None) == (scale == 1.0)
     queries = [q * 0.5 for q in range(-6, 90)] + [7.25, 13.75]
     qdf = spark.createDataFrame([(q,) for q in queries], "customer_code double")
     got = defaultdict(dict)
