@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import byte_pairs, exact_dedup, mixing, simhash, toxicity
-from shoplens.llm.common import keep_rows, read, staged
+from shoplens.llm.common import keep_rows, read, staged, with_place
 from shoplens.llm.queries import source_weights, toxicity_model, vocabulary_file
 
 
@@ -38,9 +38,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order they come in."""
+    """Token ids of every document, in the order in which the files of ``docs`` were written.
+
+    ``file`` and ``row`` give that order, since reading files doesn't keep it.
+    """
+    docs = with_place(docs.select("doc_id", "source", "text"))
+    # Sorted before encoding: drawing the ranges reads the rows once more, and would encode them twice.
+    docs = docs.repartitionByRange("file", "row").sortWithinPartitions("file", "row")
     coded = byte_pairs.encoded(spark, F.col("text"), vocabulary_file())
-    return docs.select("doc_id", "source", coded.alias("coded")).select("doc_id", "source", "coded.*")
+    return docs.select("doc_id", "source", coded.alias("coded"), "file", "row").select("doc_id", "source", "coded.*", "file", "row")
 
 
 STAGES = [
@@ -53,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``, each written as Parquet and read by the next."""
+    """All stages over the documents of ``sf_dir``, each written as Parquet and read by the next.
+
+    The rows are sorted by ``file`` and ``row``, which is the training order.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    return docs.orderBy("file", "row")

@@ -30,6 +30,19 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """Add ``file`` and ``row``, which sort the rows of a table read from files as they were written.
+
+    Spark deals files out by size, so the rows of a sorted table come back in
+    another order.  ``file`` has the numbers that Spark gives its files, padded
+    because they outgrow their digits; other files go by name.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.lpad(F.regexp_extract(name, pattern, 1), 10, "0")
+    written = F.concat_ws("-", number(r"^part-(\d+)-"), number(r"-c(\d+)\."))
+    return df.select("*", F.when(name.rlike(r"^part-\d+-"), written).otherwise(name).alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """The CRC-32 of the id's decimal digits, modulo ``buckets``; -1 for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % buckets, F.lit(-1))

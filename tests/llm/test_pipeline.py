@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+import pandas as pd
 from corpora import documents, prose
 
 
@@ -31,3 +32,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in exact.collect()) == list(range(16, 24))
     near = corpus_pipeline.drop_near_copies(spark, exact, "")
     assert Counter(r.doc_id % 4 for r in near.collect()) == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_encoding_keeps_the_order_of_files(spark, tmp_path):
+    """Later files are larger, and Spark reads the largest first."""
+    names = ["part-00002-a-c000", "part-00002-a-c001", "part-00010-a-c000", "part-99999-a-c000", "part-100000-a-c000"]
+    for k, name in enumerate(names):
+        rows = [(k * 10 + i, prose(k * 10 + i, 20 + 400 * k), "en", "a") for i in range(10)]
+        pd.DataFrame(rows, columns=["doc_id", "text", "lang", "source"]).to_parquet(tmp_path / f"{name}.snappy.parquet")
+    docs = spark.read.parquet(str(tmp_path))
+    assert [r.doc_id for r in docs.collect()] != list(range(50))
+    coded = corpus_pipeline.encode(spark, docs, "")
+    assert [r.doc_id for r in coded.collect()] == list(range(50))
+    coded.write.parquet(str(tmp_path / "coded"))
+    again = spark.read.parquet(str(tmp_path / "coded")).orderBy("file", "row")
+    assert [r.doc_id for r in again.collect()] == list(range(50))
