@@ -23,8 +23,11 @@ NAMES = ("passw", "secret", "token", "api")  # one is in every match of ASSIGNED
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-#: Encoded text, which may go on over several lines.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{24,}={0,2})(?:(?:\r?\n[A-Za-z0-9+/]+)+={0,2})?")
+#: Line breaks, also as written inside quoted strings, and the indentation after them.
+BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+#: Encoded text, which may go on over several lines.  The n of a written line break before it isn't part of it.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\)(?!n)|(?<=\\n))([A-Za-z0-9+/_-]{24,}={0,2})"
+                     rf"(?:(?:{BREAK.pattern}[A-Za-z0-9+/]+)+={{0,2}})?")
 ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){16,}(?![0-9A-Fa-f])")
 KINDS = ("assign", "access", "hex", "signed", "der", "ssh")
 SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
@@ -46,7 +49,7 @@ def base_spans(text: str) -> list[Span]:
 
 def unbase64(text: str) -> bytes:
     """The bytes of either base64 alphabet, with or without padding; none if it isn't base64."""
-    text = re.sub(r"[\r\n=]", "", text).replace("-", "+").replace("_", "/")
+    text = BREAK.sub("", text).replace("=", "").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -123,14 +126,27 @@ def is_signed_token(text: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def key_ends(text: str, match: re.Match) -> list[int]:
+    """Where a key at the start of a match of ``ENCODED`` may end, likeliest first; text may follow it.
+
+    Only the last line of a key is shorter than the one before.
+    """
+    start, width, full = match.start(), 0, match.end(1)
+    for stop, after in [*(line.span() for line in BREAK.finditer(text, match.end(1), match.end())), (match.end(), 0)]:
+        if stop - start < width:
+            break
+        start, width, full = after, stop - start, stop
+    ends = (full, stop) if full == match.end(1) else (stop, full)
+    return list(dict.fromkeys((*ends, match.end(), match.end(1))))
+
+
 def confirmed_spans(text: str) -> list[Span]:
     """(start, end, kind) of encoded keys and signed tokens whose structure holds."""
     found = []
     if "eyJ" in text or "ey" in text and "." in text:
         found += [(m.start(), m.end(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     for m in ENCODED.finditer(text):
-        ends = dict.fromkeys((m.end(), m.end(1)))  # what follows a key on the next line may be text
-        found += [(m.start(), end, kind) for end in ends if (kind := key_kind(unbase64(text[m.start():end])))][:1]
+        found += [(m.start(), end, kind) for end in key_ends(text, m) if (kind := key_kind(unbase64(text[m.start():end])))][:1]
     for m in ENCODED_HEX.finditer(text):
         if kind := key_kind(bytes.fromhex(m[0])):
             found.append((m.start(), m.end(), kind))
