@@ -3,8 +3,10 @@
 Rules judge the addresses they fit.  For the other pages their host decides:
 trust spreads along links from hosts with allowed pages, and distrust spreads
 against the links from hosts with blocked pages, since a host answers for what
-it links to.  Both are personalised PageRanks, computed by joining host links
-with the ranks of the round before.
+it links to.  Trust is a personalised PageRank, divided among the hosts that a
+host links to.  Distrust is averaged over a host's own links, so it stays the
+same however many others link to a blocked host.  Both are computed by joining
+host links with the ranks of the round before.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """(host, rank): personalised PageRank from ``seeds`` (host, seed) over ``links`` (from, to, share).
+    """(host, rank): what spreads from ``seeds`` (host, seed) over ``links`` (from, to, share).
 
     A host's rank is (1 - damping) times its seed, plus damping times what its
     neighbours pass on.
@@ -56,11 +58,10 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
     return ranks
 
 
-def shares(links: DataFrame, giver: str, taker: str) -> DataFrame:
-    """Links from ``giver`` to ``taker``, each with its share of the giver's links."""
-    total = links.groupBy(giver).agg(F.sum("links").alias("total"))
-    return staged(links.join(total, giver).select(
-        F.col(giver).alias("from"), F.col(taker).alias("to"), (F.col("links") / F.col("total")).alias("share")), "links")
+def shares(links: DataFrame) -> DataFrame:
+    """Links from ``source`` to ``target``, each with its share of the source's links."""
+    total = links.groupBy("source").agg(F.sum("links").alias("total"))
+    return staged(links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")), "links")
 
 
 def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds: int = 10,
@@ -83,9 +84,9 @@ def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds
     seeds = staged(known.where("host <> ''").groupBy("host").agg(share("allow").alias("allow"), share("block").alias("block")), "links")
     target = F.explode(F.regexp_extract_all("html", F.lit(LINKS), F.lit(1)))
     links = pages.select(host(F.col("url")).alias("source"), target.alias("target")).withColumn("target", F.translate("target", UPPER, LOWER))
-    links = staged(links.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links")), "links")
-    trust = spread(shares(links, "source", "target"), seeds.select("host", F.col("allow").alias("seed")), damping, rounds)
-    distrust = spread(shares(links, "target", "source"), seeds.select("host", F.col("block").alias("seed")), damping, rounds)
+    links = shares(staged(links.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links")), "links"))
+    trust = spread(links.selectExpr("source as from", "target as to", "share"), seeds.select("host", F.col("allow").alias("seed")), damping, rounds)
+    distrust = spread(links.selectExpr("target as from", "source as to", "share"), seeds.select("host", F.col("block").alias("seed")), damping, rounds)
     hosts = staged(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full"), "links")
     trusted, distrusted = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     bad = (distrusted > trusted) & (distrusted >= threshold * (1 - damping))

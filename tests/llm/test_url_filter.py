@@ -45,3 +45,12 @@ def test_links_spread_trust_and_distrust(spark):
     assert [got[h].trust for h in ("good.org", "friend.com", "far.com")] == [0.5, 0.25, 0.125]
     assert [got[h].distrust for h in ("bad.net", "farm.com", "owner.com")] == [0.5, 0.25, 0.125]
     assert url_filter.judge(table.where("false"), {"net/": "block"}).isEmpty()
+
+
+def test_distrust_does_not_depend_on_other_links_to_a_blocked_host(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    pages = [(0, "http://bad.net/", ""), (1, "http://mixed.com/", link("bad.net", "one.com", "two.com"))]
+    pages += [(k, f"http://farm{k}.com/", link("bad.net")) for k in range(2, 30)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(table, {"bad.net/": "block"}).collect()}
+    assert got == {k: "allow" if k == 1 else "block" for k in range(30)}
