@@ -99,12 +99,6 @@ def hash_fraction(seed: int, cols: list[str | Column]) -> Column:
     return F.conv(digits, 16, 10).cast("double") / F.lit(float(2 ** 32))
 
 
-def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
-    """Text to a timestamp without zone; null stays null, malformed text raises
-    (under ANSI mode).  Missing-value tokens should be turned to null first."""
-    return F.to_timestamp_ntz(text, F.lit(fmt)) if fmt else F.to_timestamp_ntz(text)
-
-
 def thousands(number: Column, decimals: int = 0) -> Column:
     """A number as text with thousands separators, e.g. 12,345 or 1,234.50."""
     return F.format_number(number, decimals)
