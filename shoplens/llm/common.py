@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive a lost executor, and Spark
-    plans them with the table's true size.
+    plans them with the table's true size.  ``file_rows`` is the most rows that
+    a file may have, if not 0.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -43,6 +45,26 @@ def with_place(df: DataFrame) -> DataFrame:
     return df.select("*", F.when(name.rlike(r"^part-\d+-"), written).otherwise(name).alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
+#: Components from here on have no whole numbers whose products surely fit 64 bits.
+LARGEST = 1 << 16
+
+
+def whole_numbers(vector: Column, scale: int) -> Column:
+    """Every component times ``scale``, rounded down, as an array of int.
+
+    Null if the vector is null or empty, or has a component that is null, not
+    finite, or ``LARGEST`` or more in size.
+    """
+    fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST)) & (F.size(vector) > 0)
+    return F.when(fits, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int")))
+
+
+def matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of equally long arrays without nulls, one row each."""
+    vectors = batch.column(column)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """The CRC-32 of the id's decimal digits, modulo ``buckets``; -1 for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % buckets, F.lit(-1))

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import byte_pairs, exact_dedup, language, mixing, neighbours, quality, secrets, simhash, toxicity, url_filter
-from .common import id_bucket, read
+from . import (byte_pairs, exact_dedup, hard_negatives, language, mixing, neighbours, quality, secrets, sharding, simhash, toxicity,
+               url_filter, vector_codes)
+from .common import id_bucket, read, staged, whole_numbers
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -109,3 +110,29 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = read(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     queries = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
     return neighbours.nearest(vectors, queries, count=20)
+
+
+def shuffle_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+    """The shard of every document in a uniform shuffle, its place there, its size and a checksum of its text."""
+    dealt = sharding.shuffled(read(spark, root, "documents").select("doc_id", "text"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, after every seventh label was moved on by one as noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, root, "embeddings").select("vec_id", label.alias("label"), whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code, its error and that of all vectors with its label, and a digest of the codebooks."""
+    vectors = read(spark, root, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    books = vector_codes.fit(vectors)
+    codes = staged(vectors.select("vec_id", "label", vector_codes.coded(F.col("vector"), books).alias("of"))
+                   .where("of.code is not null").select("vec_id", "label", "of.code", "of.error"), "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
