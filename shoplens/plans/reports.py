@@ -4,7 +4,6 @@ single-customer view.  Each job takes ``(spark, root)``."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,8 +180,7 @@ def recommend_for_customer(spark: SparkSession, root: str, customers: list[str]
     history = recommend.customer_category_history(interactions(spark, root), 10) \
         .join(asked, "customer_unique_id", "left_semi")
     # Only the persons asked for are scored.
-    asked_run = replace(run, customers=run.customers.join(asked, "customer_unique_id", "left_semi"))
-    recs = recommendations(asked_run, k)
+    recs = recommendations(run.of_persons(asked), k)
     null_d, null_s, null_l = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
     hist_rows = history.select("customer_unique_id", F.lit(True).alias("found"), F.lit("history").alias("section"),
                                "rank", "category", F.col("items").cast("bigint").alias("items"), "share_pct",

@@ -1,15 +1,13 @@
 """Stored recommendation tables, kept in person buckets and merged in place.
 
-The table is a set of person buckets described by its parts log (see
-``shoplens.sources.snapshots``).  A merge rewrites only the buckets that the
-batch touches and points the new version at the unchanged files of every
-other bucket; the new version's bucket list is committed in one log file, so
-readers see either the old table or the new one, each person's rows whole.
+A merge rewrites only the buckets that hold a rescored person and points the
+new version at the unchanged files of all others.  The new version appears with
+one commit, so readers see each person's rows whole, old or new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.recommend import merge_recommendations
@@ -18,36 +16,38 @@ from ..sources import snapshots
 DEFAULT_BUCKETS = 16
 
 
-def person_bucket(buckets: int):
-    return F.pmod(F.xxhash64("customer_unique_id"), F.lit(buckets))
+def person_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("customer_unique_id"), F.lit(buckets)).cast("int")
 
 
-def write_recommendations(recs: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> str:
+def _write(rows: DataFrame, table: str, buckets: int) -> dict[int, str]:
+    """Write all buckets in one job: where each is, "" if it has no rows."""
+    spark, path = rows.sparkSession, snapshots.new_path()
+    target = snapshots.full_path(table, path)
+    rows.withColumn("_bucket", person_bucket(buckets)).write.partitionBy("_bucket").parquet(target)
+    filled = {r[0] for r in spark.read.parquet(target).select("_bucket").distinct().collect()}
+    return {b: f"{path}/_bucket={b}" if b in filled else "" for b in range(buckets)}
+
+
+def write_recommendations(recs: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the stored recommendations with ``recs``."""
-    refs = snapshots.write_bucketed(recs, table, person_bucket(buckets), buckets)
-    return snapshots.commit_batch(recs.sparkSession, table, "replace", refs)
+    snapshots.commit(recs.sparkSession, table, _write(recs, table, buckets), buckets, note="replace")
 
 
 def read_recommendations(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_parts(spark, table)
+    return snapshots.read_current(spark, table)
 
 
-def upsert_recommendations(spark: SparkSession, table: str, batch: DataFrame) -> str:
+def upsert_recommendations(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the stored table: each rescored person's rows are
     replaced, everyone else's kept.  Only buckets holding a rescored person
     are rewritten; re-running the same batch gives the same table."""
-    current = snapshots.current_parts(spark, table)
-    if current is None:
+    paths = snapshots.current(spark, table)
+    if paths is None:
         raise FileNotFoundError(f"no stored recommendations in {table}")
-    _, buckets, refs = current
-    bucket = person_bucket(buckets)
     # At most one value per bucket.
-    touched = sorted(r[0] for r in batch.select(bucket.alias("b")).distinct().collect())
-    if not touched:
-        return snapshots.commit_batch(spark, table, "merge", refs)
-    paths = [f"{table.rstrip('/')}/{refs[b]}" for b in touched if refs.get(b)]
-    stored = spark.read.parquet(*paths) if paths else spark.createDataFrame([], batch.schema)
-    merged = merge_recommendations(stored.select(*batch.columns), batch)
-    rewritten = snapshots.write_bucketed(merged, table, bucket, buckets)
-    new_refs = {b: (rewritten[b] if b in touched else refs[b]) for b in range(buckets)}
-    return snapshots.commit_batch(spark, table, "merge", new_refs)
+    touched = {r[0] for r in batch.select(person_bucket(len(paths))).distinct().collect()}
+    filled = [snapshots.full_path(table, paths[b]) for b in touched if paths[b]]
+    stored = spark.read.parquet(*filled) if filled else spark.createDataFrame([], batch.schema)
+    rewritten = _write(merge_recommendations(stored.select(*batch.columns), batch), table, len(paths)) if touched else {}
+    snapshots.commit(spark, table, {b: rewritten[b] if b in touched else path for b, path in paths.items()}, len(paths), note="merge")

@@ -4,16 +4,18 @@ A training run encodes the purchase rows, splits them by a seeded hash,
 fits the full-depth random forest and the histogram softmax booster on the
 training side, evaluates both on the test side and selects the better one
 (ties go to boosting).  A run is written to one folder: the prepared
-training rows, both dictionaries, both models, the metrics and the test
-predictions, with a commit marker written last, so later jobs score and
-report without retraining.  Recommendations for every person are written in
-person buckets committed one by one, so a stopped job resumes where it
-stopped.
+training rows, both dictionaries, both models, the forest's scores of every
+person, the metrics and the test predictions, with a commit marker written
+last, so later jobs score and report without retraining.
+
+Persons and their scores are stored in person buckets.  Recommendations for
+everyone are made and committed bucket by bucket: each reads only its own
+persons, and a stopped job goes on where it stopped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +32,18 @@ from .store import person_bucket
 KEY = list(features.ROW_KEY)
 FOREST, BOOSTING = "random_forest", "boosted_trees"
 PREDICTION_COLUMNS = ["model", *KEY, "customer_code", "label", "prediction"]
+#: Persons who get their recommendations in one job.
+PERSONS_PER_BUCKET = 50_000_000
 
 
 @dataclass
 class TrainingRun:
     path: str
     rows: DataFrame            # encoded purchase rows with is_test
-    customers: DataFrame       # customer_code, customer_unique_id
+    customers: DataFrame       # customer_code, customer_unique_id, bucket
     categories: DataFrame      # category_code, category
     forest: NearestValueForest
+    forest_scores: DataFrame   # customer_unique_id, customer_code, category_code, score, bucket; only scores above 0
     booster: BoostingModel
     metrics: DataFrame         # model, test_rows, accuracy, precision, recall, f1, selected
     predictions: DataFrame     # PREDICTION_COLUMNS
@@ -47,15 +52,26 @@ class TrainingRun:
         chosen = self.metrics.where("selected").first()["model"]
         return self.forest if chosen == FOREST else self.booster
 
+    def of_bucket(self, bucket: int) -> TrainingRun:
+        """The same run for the persons of one bucket; only their files are read."""
+        own = F.col("bucket") == bucket
+        return replace(self, customers=self.customers.where(own), forest_scores=self.forest_scores.where(own))
+
+    def of_persons(self, persons: DataFrame) -> TrainingRun:
+        """The same run for the persons whose customer_unique_id is in ``persons``."""
+        keep = lambda df: df.join(persons, "customer_unique_id", "left_semi")
+        return replace(self, customers=keep(self.customers), forest_scores=keep(self.forest_scores))
+
 
-def prepare_rows(spark: SparkSession, root: str, path: str, test_size: float, seed: int):
+def prepare_rows(spark: SparkSession, root: str, path: str, test_size: float, seed: int, buckets: int | None = None):
     """Encode and split the purchase rows and keep them, with both dictionaries, under ``path``."""
     # The four-table join feeds both dictionaries and the encoding: write it once.
     features.known_category(interactions(spark, root)).write.parquet(f"{path}/interactions")
     inter = spark.read.parquet(f"{path}/interactions")
     customers = features.customer_dictionary(inter)
     categories = features.category_dictionary(inter)
-    customers.write.parquet(f"{path}/customers")
+    buckets = buckets or max(1, -(-customers.count() // PERSONS_PER_BUCKET))
+    _by_bucket(customers.withColumn("bucket", person_bucket(buckets)), f"{path}/customers")
     categories.write.parquet(f"{path}/categories")
     customers = spark.read.parquet(f"{path}/customers")
     categories = spark.read.parquet(f"{path}/categories")
@@ -64,6 +80,10 @@ def prepare_rows(spark: SparkSession, root: str, path: str, test_size: float, se
     return spark.read.parquet(f"{path}/training_rows"), customers, categories
 
 
+def _by_bucket(df: DataFrame, path: str) -> None:
+    df.write.partitionBy("bucket").parquet(path)
+
+
 def _labelled(preds: DataFrame, model: str) -> DataFrame:
     return preds.select(F.lit(model).alias("model"), *KEY, "customer_code",
                         F.col("category_code").alias("label"), F.col("prediction").cast("bigint").alias("prediction"))
@@ -85,25 +105,36 @@ def metrics_with_selection(predictions: DataFrame) -> DataFrame:
 
 
 def run_training(spark: SparkSession, root: str, path: str | None = None, test_size: float = 0.2,
-                 seed: int = 42, n_trees: int = 100, n_rounds: int = 100) -> TrainingRun:
-    """Train both models and write the whole run under ``path`` (a fresh folder by default)."""
+                 seed: int = 42, n_trees: int = 100, n_rounds: int = 100, buckets: int | None = None) -> TrainingRun:
+    """Train both models and write the whole run under ``path`` (a fresh folder by default).
+
+    ``buckets`` is the number of person buckets, by default one for every ``PERSONS_PER_BUCKET`` persons.
+    """
     if not 0.1 <= test_size <= 0.4 or not 0 <= seed <= 100:
         raise ValueError("test_size must lie in [0.1, 0.4] and seed in [0, 100]")
     if not 50 <= n_trees <= 200 or not 50 <= n_rounds <= 200:
         raise ValueError("n_trees and n_rounds must lie in [50, 200]")
     path = path or work_dir(spark, "training_runs")
-    rows, customers, categories = prepare_rows(spark, root, path, test_size, seed)
+    rows, customers, categories = prepare_rows(spark, root, path, test_size, seed, buckets)
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     num_codes = categories.count()
     forest = fit_forest(train.select("customer_code", "category_code", *KEY), n_trees, seed, row_key=KEY)
     booster = fit_booster(train, n_rounds, seed, num_codes=num_codes)
     forest.save(f"{path}/models/{FOREST}")
     booster.save(f"{path}/models/{BOOSTING}", spark)
-    predictions = forest_predictions(forest, test).unionByName(booster_predictions(booster, test))
+    # Test predictions and recommendations share these scores.
+    named = customers.withColumn("value", F.col("customer_code").cast("double"))
+    _by_bucket(forest.class_scores(customers).join(named, "value").select(
+        "customer_unique_id", "customer_code", F.col("label").alias("category_code"), F.col("probability").alias("score"), "bucket"),
+        f"{path}/forest_scores")
+    scores = spark.read.parquet(f"{path}/forest_scores")
+    best = forest.most_probable(scores.select(F.col("customer_code").cast("double").alias("value"),
+                                              F.col("category_code").alias("label"), F.col("score").alias("probability")))
+    predictions = _labelled(forest.attach_predictions(test, best), FOREST).unionByName(booster_predictions(booster, test))
     predictions.write.parquet(f"{path}/predictions")
     predictions = spark.read.parquet(f"{path}/predictions")
     metrics_with_selection(predictions).write.parquet(f"{path}/metrics")
-    snapshots.commit(spark, path, "run", note=f"test_size={test_size} seed={seed}")
+    snapshots.commit(spark, path, {0: ""}, note=f"test_size={test_size} seed={seed}")
     return load_run(spark, path)
 
 
@@ -111,19 +142,20 @@ def save_run(run: TrainingRun, path: str) -> TrainingRun:
     """Write a copy of a training run under ``path`` and return it as read back."""
     spark = run.rows.sparkSession
     run.rows.write.parquet(f"{path}/training_rows")
-    run.customers.write.parquet(f"{path}/customers")
+    _by_bucket(run.customers, f"{path}/customers")
+    _by_bucket(run.forest_scores, f"{path}/forest_scores")
     run.categories.write.parquet(f"{path}/categories")
     run.forest.save(f"{path}/models/{FOREST}")
     run.booster.save(f"{path}/models/{BOOSTING}", spark)
     run.predictions.write.parquet(f"{path}/predictions")
     run.metrics.write.parquet(f"{path}/metrics")
-    snapshots.commit(spark, path, "run", note=f"copy of {run.path}")
+    snapshots.commit(spark, path, {0: ""}, note=f"copy of {run.path}")
     return load_run(spark, path)
 
 
 def load_run(spark: SparkSession, path: str) -> TrainingRun:
     """Read back a committed training run."""
-    if snapshots.current_snapshot(spark, path) is None:
+    if snapshots.current(spark, path) is None:
         raise FileNotFoundError(f"no committed training run in {path}")
     return TrainingRun(
         path=path,
@@ -131,6 +163,7 @@ def load_run(spark: SparkSession, path: str) -> TrainingRun:
         customers=spark.read.parquet(f"{path}/customers"),
         categories=spark.read.parquet(f"{path}/categories"),
         forest=NearestValueForest.load(spark, f"{path}/models/{FOREST}"),
+        forest_scores=spark.read.parquet(f"{path}/forest_scores"),
         booster=BoostingModel.load(f"{path}/models/{BOOSTING}", spark),
         metrics=spark.read.parquet(f"{path}/metrics"),
         predictions=spark.read.parquet(f"{path}/predictions"),
@@ -140,8 +173,9 @@ def load_run(spark: SparkSession, path: str) -> TrainingRun:
 def person_scores(run: TrainingRun) -> DataFrame:
     """Sparse scores (customer_unique_id, category_code, score) of the selected model
     for every person of the dictionary; unlisted categories score 0."""
-    model = run.selected_model()
-    scores = model.class_scores(run.customers)
+    if run.selected_model() is run.forest:
+        return run.forest_scores.select("customer_unique_id", "category_code", "score")
+    scores = run.booster.class_scores(run.customers)
     persons = run.customers.select("customer_unique_id", F.col("customer_code").cast("double").alias("value"))
     return persons.join(scores, "value").select(
         "customer_unique_id", F.col("label").alias("category_code"), F.col("probability").alias("score"))
@@ -208,33 +242,32 @@ def predict_probabilities(spark: SparkSession, root: str, run_path: str | None =
     return dense_person_scores(_run(spark, root, run_path))
 
 
-PERSONS_PER_BUCKET = 2_000_000
-
-
 def recommend_all_customers(spark: SparkSession, root: str, k: int = 5, table: str | None = None,
-                            run_path: str | None = None, buckets: int | None = None) -> DataFrame:
+                            run_path: str | None = None) -> DataFrame:
     """Write every eligible person's top-k recommendations to ``table`` and read them back.
 
-    Persons are hashed into ``buckets``; each bucket is scored, written and
-    committed on its own, so after a stop a rerun with the same ``table``
-    (and ``run_path``) resumes with the buckets still missing and no person
-    is lost or written twice.  By default there is one bucket per
-    ``PERSONS_PER_BUCKET`` persons (1 to 256).  A stored training run at
-    ``run_path`` is reused; otherwise one is trained.
+    Each person bucket of the training run is written and committed on its
+    own.  After a stop, a rerun with the same ``table`` and ``k`` takes up the
+    same run and goes on with the buckets still missing, so no person is lost
+    or written twice.  Otherwise the stored run at ``run_path`` is used, or a
+    new one is trained.
     """
-    run = _run(spark, root, run_path)
-    if buckets is None:
-        buckets = min(256, max(1, -(-run.customers.count() // PERSONS_PER_BUCKET)))
-    table = table or work_dir(spark, "recommendations")
-    tag = f"{run.path}|k={k}"
-    batch, done = snapshots.open_batch(spark, table, tag, buckets)
-    for b in sorted(set(range(buckets)) - done):
-        persons = run.customers.where(person_bucket(buckets) == b)
-        part_run = TrainingRun(run.path, run.rows, persons, run.categories, run.forest, run.booster,
-                               run.metrics, run.predictions)
-        sid = snapshots.write_snapshot(recommendations(part_run, k), table)
-        snapshots.commit_part(spark, table, batch, tag, b, buckets, f"snapshots/{sid}")
-    return snapshots.read_parts(spark, table).select("customer_unique_id", "rank", "category", "score", "percent", "band")
+    table, job = table or work_dir(spark, "recommendations"), f"everyone, k={k}, run "
+    begun = snapshots.unfinished(spark, table, job + (run_path or ""))
+    if begun:
+        version, note, buckets, done = begun
+        run = load_run(spark, note.removeprefix(job))
+    else:
+        run = _run(spark, root, run_path)
+        version, note, done = snapshots.new_id(), job + run.path, set()
+        buckets = run.customers.agg(F.max("bucket")).first()[0] or 0
+        buckets += 1
+        snapshots.commit(spark, table, {None: ""}, buckets, version, note)
+    for bucket in sorted(set(range(buckets)) - done):
+        path = snapshots.new_path()
+        recommendations(run.of_bucket(bucket), k).write.parquet(snapshots.full_path(table, path))
+        snapshots.commit(spark, table, {bucket: path}, buckets, version, note)
+    return snapshots.read_current(spark, table).select("customer_unique_id", "rank", "category", "score", "percent", "band")
 
 
 def compare_trained_models(spark: SparkSession, root: str, run_path: str | None = None) -> DataFrame:

@@ -31,10 +31,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         try:
             return spark.read.schema(schema).parquet(table_path(root, name, fmt))
         except AnalysisException as missing:
-            load = snapshots.current_snapshot(spark, root) if "PATH_NOT_FOUND" in str(missing) else None
+            load = snapshots.current_path(spark, root) if "PATH_NOT_FOUND" in str(missing) else None
             if load is None:
                 raise
-            return spark.read.schema(schema).parquet(f"{snapshots.snapshot_path(root, load)}/{name}")
+            return spark.read.schema(schema).parquet(f"{load}/{name}")
     if fmt == "csv":
         from .csv import read_csv_table
         return read_csv_table(spark, table_path(root, name, fmt), schema)

@@ -50,8 +50,8 @@ def load_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parquet",
     in all, waiting ``wait_seconds`` then twice as long.  If a table still
     fails, nothing is committed and the error is raised.
     """
-    run_id = snapshots.new_snapshot_id()
-    stage = snapshots.snapshot_path(out, run_id)
+    path = snapshots.new_path()
+    stage = snapshots.full_path(out, path)
     try:
         for name in names:
             target = f"{stage}/{name}"
@@ -63,7 +63,7 @@ def load_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parquet",
                     if attempt == attempts - 1:
                         raise
                     time.sleep(wait_seconds * (2 ** attempt))
-        snapshots.commit(spark, out, run_id, note="load_catalog")
+        snapshots.commit(spark, out, {0: path}, note="load_catalog")
     except Exception:
         _delete_own(spark, stage)
         raise
@@ -72,10 +72,10 @@ def load_catalog(spark: SparkSession, root: str, out: str, fmt: str = "parquet",
 
 def read_loaded(spark: SparkSession, out: str, name: str) -> DataFrame:
     """One table of the newest committed load."""
-    sid = snapshots.current_snapshot(spark, out)
-    if sid is None:
+    load = snapshots.current_path(spark, out)
+    if load is None:
         raise FileNotFoundError(f"no committed load in {out}")
-    return spark.read.parquet(f"{snapshots.snapshot_path(out, sid)}/{name}")
+    return spark.read.parquet(f"{load}/{name}")
 
 
 def catalog_report(spark: SparkSession, out: str, names=CATALOG_TABLES) -> DataFrame:

@@ -1,14 +1,11 @@
-"""Whole-table snapshots with a commit log, for tables that are replaced or
-merged in place.
-
-A table folder holds ``snapshots/<id>/`` (complete Parquet datasets) and
-``_log/`` (one small JSON file per commit naming the snapshot).  A writer
-first writes the whole new snapshot and only then appends its log entry, a
-single-file commit.  A reader takes the newest logged snapshot, so a job
-stopped at any point leaves the previous snapshot current and whole, and a
-rerun simply writes again.  Tables written in parts (person buckets) use a
-second log, ``_parts_log``, described below.  One writer per table at a time
-is assumed.
+"""Tables that are replaced as a whole or part by part, with a commit log.
+
+A writer first writes all its files under ``snapshots/<id>`` and then adds one
+small JSON file to ``_log``, which names the files of one or more parts of a
+version.  A version counts once all its parts are logged; of several, readers
+take the one finished last.  So a job stopped at any point leaves the table as
+it was, and a rerun can go on with the parts still missing.  A table that isn't
+cut into parts has one.  One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,160 +13,82 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def new_snapshot_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-
-
-def snapshot_path(table: str, snapshot_id: str) -> str:
-    return f"{table.rstrip('/')}/snapshots/{snapshot_id}"
+#: ``part`` is null in the entry that opens a version; an empty path marks a part without rows.
+LOG = "version string, note string, parts int, part int, path string, written string"
 
 
-def log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_log"
-
-
-def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot of ``table`` without making it current."""
-    sid = new_snapshot_id()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(snapshot_path(table, sid))
-    return sid
+def new_id() -> str:
+    """Later ids sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def commit(spark: SparkSession, table: str, snapshot_id: str, note: str = "") -> None:
-    """Make a written snapshot current by appending one log entry."""
-    entry = spark.createDataFrame([(snapshot_id, note)], "snapshot string, note string")
-    entry.coalesce(1).write.mode("append").json(log_path(table))
+def new_path() -> str:
+    """Where the next snapshot of a table goes, relative to the table."""
+    return f"snapshots/{new_id()}"
 
 
-def publish(df: DataFrame, table: str, note: str = "") -> str:
-    sid = write_snapshot(df, table)
-    commit(df.sparkSession, table, sid, note)
-    return sid
+def full_path(table: str, path: str) -> str:
+    return f"{table.rstrip('/')}/{path}"
 
 
-def current_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Id of the newest committed snapshot, or None when the table has none."""
+def log(spark: SparkSession, table: str) -> DataFrame:
+    """All commits of ``table``, none if it doesn't exist."""
     try:
-        log = spark.read.schema("snapshot string, note string").json(log_path(table))
-        row = log.agg(F.max("snapshot").alias("s")).first()
-    except Exception as exc:  # a table never committed has no log folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["s"] if row else None
+        return spark.read.schema(LOG).json(full_path(table, "_log"))
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return spark.createDataFrame([], LOG)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    sid = current_snapshot(spark, table)
-    if sid is None:
-        raise FileNotFoundError(f"no committed snapshot in {table}")
-    return spark.read.parquet(snapshot_path(table, sid))
+def commit(spark: SparkSession, table: str, paths: dict[int | None, str], parts: int = 1, version: str | None = None, note: str = "") -> None:
+    """Log where these parts are, all at once."""
+    version, now = version or new_id(), new_id()
+    rows = [(version, note, parts, part, path, now) for part, path in paths.items()]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").json(full_path(table, "_log"))
 
 
-# ---- tables written in parts ------------------------------------------------
-#
-# A large output can be written as ``parts`` independent pieces (for
-# example, persons hashed into buckets), each committed on its own in
-# ``_parts_log``.  A rerun of the same batch writes only the pieces still
-# missing; readers take the batch that was completed last.
+def publish(df: DataFrame, table: str, note: str = "") -> None:
+    """Replace the whole table."""
+    path = new_path()
+    df.write.parquet(full_path(table, path))
+    commit(df.sparkSession, table, {0: path}, note=note)
 
-PARTS_SCHEMA = "batch string, tag string, part int, parts int, snapshot string"
 
+def current(spark: SparkSession, table: str) -> dict[int, str] | None:
+    """Where each part of the newest complete version is, or None; as many entries as parts."""
+    entries = log(spark, table)
+    newest = (entries.groupBy("version", "parts").agg(F.countDistinct("part").alias("logged"), F.max("written").alias("finished"))
+              .where("logged = parts").orderBy(F.desc("finished")).first())
+    if newest is None:
+        return None
+    return {r["part"]: r["path"] for r in entries.where((F.col("version") == newest["version"]) & F.col("part").isNotNull()).collect()}
 
-def parts_log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_parts_log"
 
+def current_path(spark: SparkSession, table: str) -> str | None:
+    """The folder that holds the newest version of a table with one part."""
+    paths = current(spark, table)
+    return full_path(table, paths[0]) if paths else None
 
-def _parts_log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        log = spark.read.schema(PARTS_SCHEMA).json(parts_log_path(table))
-        log.limit(1).count()
-        return log
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def open_batch(spark: SparkSession, table: str, tag: str, parts: int) -> tuple[str, set[int]]:
-    """The newest unfinished batch with ``tag`` and its committed parts, or a new batch."""
-    log = _parts_log(spark, table)
-    if log is not None:
-        rows = (log.where((F.col("tag") == tag) & (F.col("parts") == parts))
-                .groupBy("batch").agg(F.collect_set("part").alias("done"))
-                .orderBy(F.desc("batch")).limit(1).collect())
-        if rows and len(rows[0]["done"]) < parts:
-            return rows[0]["batch"], set(rows[0]["done"])
-    return new_snapshot_id(), set()
-
-
-def commit_part(spark: SparkSession, table: str, batch: str, tag: str, part: int, parts: int,
-                snapshot_id: str) -> None:
-    entry = spark.createDataFrame([(batch, tag, part, parts, snapshot_id)], PARTS_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(parts_log_path(table))
-
-
-def current_parts(spark: SparkSession, table: str) -> tuple[str, int, dict[int, str]] | None:
-    """(batch, parts, {part: snapshot path}) of the batch completed last, or None.
-
-    Ids begin with the time they were made at.  A batch committed at once is as
-    new as its own id, one committed part by part as its newest part.
-
-    A part's snapshot is a path relative to the table; an empty string marks
-    a part without rows.
-    """
-    log = _parts_log(spark, table)
-    if log is None:
-        return None
-    newest = F.greatest("batch", F.max(F.regexp_extract("snapshot", "^snapshots/([^/]*)", 1)))
-    complete = (log.groupBy("batch", "parts").agg(F.countDistinct("part").alias("n"), newest.alias("completed"))
-                .where(F.col("n") == F.col("parts")).orderBy(F.desc("completed")).limit(1).collect())
-    if not complete:
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    paths = current(spark, table)
+    if paths is None:
+        raise FileNotFoundError(f"nothing committed in {table}")
+    filled = [full_path(table, path) for path in paths.values() if path]
+    if not filled:
+        raise FileNotFoundError(f"the newest version of {table} has no rows")
+    return spark.read.parquet(*filled)
+
+
+def unfinished(spark: SparkSession, table: str, job: str) -> tuple[str, str, int, set[int]] | None:
+    """(version, note, parts, parts already logged) of the last version whose note starts with ``job``, unless it is complete."""
+    last = (log(spark, table).where(F.col("note").startswith(job)).groupBy("version", "note", "parts").agg(F.collect_set("part").alias("done"))
+            .orderBy(F.desc("version")).first())
+    if last is None or len(last["done"]) == last["parts"]:
         return None
-    batch, parts = complete[0]["batch"], complete[0]["parts"]
-    # One row per part: parts is a small setting, not a data size.
-    rows = (log.where(F.col("batch") == batch).groupBy("part")
-            .agg(F.max("snapshot").alias("snapshot")).collect())
-    return batch, parts, {r["part"]: r["snapshot"] for r in rows}
-
-
-def read_parts(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The newest batch of ``table`` whose parts are all committed."""
-    current = current_parts(spark, table)
-    if current is None:
-        raise FileNotFoundError(f"no complete batch in {table}")
-    paths = [_part_path(table, ref) for ref in current[2].values() if ref]
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(f"the newest batch of {table} is empty")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
-
-
-def _part_path(table: str, ref: str) -> str:
-    return f"{table.rstrip('/')}/{ref}"
-
-
-def write_bucketed(df: DataFrame, table: str, bucket: "F.Column", buckets: int) -> dict[int, str]:
-    """Write ``df`` split by ``bucket`` (values 0..buckets-1) in one job; return
-    the part references (relative paths, "" for empty buckets)."""
-    sid = new_snapshot_id()
-    df.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(snapshot_path(table, sid))
-    spark = df.sparkSession
-    present = {r[0] for r in spark.read.parquet(snapshot_path(table, sid)).select("_bucket").distinct().collect()}
-    return {b: (f"snapshots/{sid}/_bucket={b}" if b in present else "") for b in range(buckets)}
-
-
-def commit_batch(spark: SparkSession, table: str, tag: str, refs: dict[int, str]) -> str:
-    """Commit every part of a new batch in one log file, so it appears at once."""
-    batch = new_snapshot_id()
-    rows = [(batch, tag, b, len(refs), ref) for b, ref in sorted(refs.items())]
-    spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1).write.mode("append").json(parts_log_path(table))
-    return batch
+    return last["version"], last["note"], last["parts"], set(last["done"])

@@ -1,6 +1,7 @@
 """Model invariants: the forest against a direct evaluation of its definition,
 learnable separable data, determinism, tree prefixes, and saved models."""
 
+import bisect
 import random
 from collections import defaultdict
 
@@ -155,7 +156,6 @@ def test_mllib_forest_for_several_features(spark):
 
 def _brute_force_booster(codes, labels, edges, classes, rounds, depth=6, eta=0.3, lam=1.0, mcw=1.0):
     """Per-row softmax boosting over the given bins, written out directly."""
-    import bisect
     import math
     bins = [bisect.bisect_right(edges, c) for c in codes]
     n_bins, k = len(edges) + 1, len(classes)
@@ -320,3 +320,20 @@ def test_booster_finds_range_borders_exactly(spark, widths):
     model = models.train_boosted_trees(rows, n_rounds=100, num_codes=5)
     assert model.predict(rows).where("prediction <> category_code").count() == 0
     assert len(model.edges) <= 255 + 64
+
+
+def test_booster_finds_any_number_of_ranges(spark):
+    """150 ranges of one category each, in bins and across range partitions, and held-out rows of all of them."""
+    rng = random.Random(8)
+    borders = sorted(rng.sample(range(50, 19_950), 149))
+    label = {i: (bisect.bisect_right(borders, i) * 37) % 68 for i in range(20_000)}
+    rows = spark.createDataFrame([(i, label[i], n == 5) for i in range(20_000) for n in range(6)],
+                                 "customer_code bigint, category_code bigint, is_test boolean").repartition(4).checkpoint()
+    model = models.train_boosted_trees(rows.where("not is_test"), n_rounds=50, num_codes=68)
+    assert model.predict(rows.where("is_test")).where("prediction <> category_code").count() == 0
+
+
+def test_chance_runs_are_no_ranges(spark):
+    rng = random.Random(9)
+    noise = spark.createDataFrame([(i, rng.choice([0, 0, 0, 1, 2])) for i in range(5000)], "customer_code bigint, category_code bigint")
+    assert len(models.class_borders(noise, "customer_code", "category_code")) <= 4

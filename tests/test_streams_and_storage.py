@@ -76,7 +76,7 @@ def test_load_catalog_failure_commits_nothing(spark, root, tmp_path):
     out = str(tmp_path / "catalog")
     with pytest.raises(Exception):
         load_catalog(spark, broken, out, wait_seconds=0.01)
-    assert snapshots.current_snapshot(spark, out) is None
+    assert snapshots.current(spark, out) is None
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
@@ -99,11 +99,11 @@ def test_recommendation_store_merge(spark, tmp_path):
     people = [f"p{i}" for i in range(40)]
     stored = spark.createDataFrame([(p, 1, 0, "x", 0.9, "90.00%", "high") for p in people], cols)
     store.write_recommendations(stored, table, buckets=8)
-    before = snapshots.current_parts(spark, table)[2]
+    before = snapshots.current(spark, table)
     batch = spark.createDataFrame([("p3", 1, 1, "y", 0.6, "60.00%", "high"),
                                    ("new", 1, 1, "y", 0.4, "40.00%", "medium")], cols)
     store.upsert_recommendations(spark, table, batch)
-    after = snapshots.current_parts(spark, table)[2]
+    after = snapshots.current(spark, table)
     store.upsert_recommendations(spark, table, batch)
     again = store.read_recommendations(spark, table)
     rows = {r["customer_unique_id"]: r["category"] for r in again.collect()}
@@ -135,27 +135,30 @@ def test_load_catalog_from_csv_equals_parquet(spark, odd_root, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_recommendations_resume_after_a_stop(spark, root, tmp_path, monkeypatch):
+@pytest.mark.parametrize("pass_run", [True, False])
+def test_recommendations_resume_after_a_stop(spark, root, tmp_path, monkeypatch, pass_run):
     from shoplens.plans import training
-    run = training.run_training(spark, root, str(tmp_path / "run"))
+    run = training.run_training(spark, root, str(tmp_path / "run"), buckets=8)
     table = str(tmp_path / "recs")
-    # Stop after three of eight buckets: readers see no complete batch yet.
-    commit = snapshots.commit_part
+    # Stop after three of eight buckets: readers see no complete version yet.
+    commit = snapshots.commit
 
-    def stop_at_fourth(*args):
-        if args[4] == 3:
+    def stop_at_fourth(spark, table, paths, *args, **kwargs):
+        if 3 in paths:
             raise InterruptedError
-        commit(*args)
+        commit(spark, table, paths, *args, **kwargs)
 
-    monkeypatch.setattr(snapshots, "commit_part", stop_at_fourth)
+    monkeypatch.setattr(snapshots, "commit", stop_at_fourth)
     with pytest.raises(InterruptedError):
-        training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8)
+        training.recommend_all_customers(spark, root, table=table, run_path=run.path)
     monkeypatch.undo()
-    assert snapshots.current_parts(spark, table) is None
-    first = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
-    done = training.recommend_all_customers(spark, root, table=table, run_path=run.path, buckets=8)
-    log = spark.read.schema(snapshots.PARTS_SCHEMA).json(snapshots.parts_log_path(table)).collect()
-    assert len(first) == 3 and len(log) == 8 and len({r["batch"] for r in log}) == 1
+    assert snapshots.current(spark, table) is None
+    first = snapshots.log(spark, table).where("part is not null").collect()
+    # The table knows which run it was being filled from.
+    monkeypatch.setattr(training, "run_training", None)
+    done = training.recommend_all_customers(spark, root, table=table, run_path=run.path if pass_run else None)
+    log = snapshots.log(spark, table).where("part is not null").collect()
+    assert len(first) == 3 and len(log) == 8 and len({r["version"] for r in log}) == 1
     per_person = done.groupBy("customer_unique_id", "rank").count()
     assert per_person.where("count > 1").count() == 0
     assert done.select("customer_unique_id").distinct().count() == run.customers.count()
@@ -165,6 +168,19 @@ def test_recommendations_resume_after_a_stop(spark, root, tmp_path, monkeypatch)
     assert store.read_recommendations(spark, table).columns == one.columns
 
 
+def test_every_bucket_reads_only_its_own_scores(spark, root, tmp_path):
+    """All buckets together read each score once, whatever their number, and give the same result."""
+    from shoplens.plans import training
+    results = []
+    for buckets in (1, 8):
+        run = training.run_training(spark, root, str(tmp_path / f"run-{buckets}"), buckets=buckets)
+        own = [run.of_bucket(b).forest_scores for b in range(buckets)]
+        assert sum(df.count() for df in own) == run.forest_scores.count()
+        assert all("PartitionFilters: [isnotnull(bucket" in df._jdf.queryExecution().toString() for df in own)
+        results.append(sorted(map(tuple, training.recommendations(run).collect())))
+    assert results[0] == results[1]
+
+
 def test_review_stream_counts_reviews_arriving_later(spark, root, tmp_path):
     staged, source = str(tmp_path / "staged"), str(tmp_path / "src")
     os.makedirs(staged)
