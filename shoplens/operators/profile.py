@@ -36,38 +36,37 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
         F.lit(len(df.columns)).cast("int").alias("column_count"), "null_cells")
 
 
-def _null_counts_long(df: DataFrame) -> DataFrame:
-    """One row per column: column_name, null_count, and the table's row_count."""
-    fields = df.schema.fields
-    if not fields:
-        raise ValueError("table has no columns")
-    per_col = [F.count_if(is_missing(f.name, f.dataType)).alias(f"_n{i}") for i, f in enumerate(fields)]
-    wide = df.agg(F.count(F.lit(1)).alias("row_count"), *per_col)
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-                      for i, f in enumerate(fields)])
-    return wide.select("row_count", F.inline(pairs))
+def catalog_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each table, from one pass over it: table_name, row_count, column_count,
+    bytes (logical size) and ``nulls``, the null count of every column."""
+    parts = []
+    for name, df in tables.items():
+        nulls = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.count_if(is_missing(f.name, f.dataType)).alias("null_count"))
+                          for f in df.schema.fields])
+        parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                            F.lit(len(df.columns)).cast("int").alias("column_count"), logical_bytes(df).alias("bytes"), nulls.alias("nulls")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def megabytes(size: Column) -> Column:
+    return F.bround(size / F.lit(1024.0 * 1024.0), 2)
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Columns holding nulls (or NaN): null_count and null_pct, most nulls first."""
-    long = _null_counts_long(df)
-    return (long.where(F.col("null_count") > 0)
-            .select("column_name", "null_count", pct(F.col("null_count"), F.col("row_count")).alias("null_pct"))
+    if not df.columns:
+        raise ValueError("table has no columns")
+    return (null_profile_tables({"": df}).select("column_name", "null_count", "null_pct")
             .orderBy(F.desc("null_count"), F.asc("column_name")))
 
 
 def null_profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The null profile of several tables at once, with each table's row count."""
-    parts = []
-    for name, df in tables.items():
-        long = _null_counts_long(df)
-        parts.append(long.where(F.col("null_count") > 0).select(
-            F.lit(name).alias("table_name"), "column_name", "null_count",
-            pct(F.col("null_count"), F.col("row_count")).alias("null_pct"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = catalog_profile(tables).select("table_name", "row_count", F.inline("nulls")).where("null_count > 0")
+    return long.select("table_name", "column_name", "null_count", pct(F.col("null_count"), F.col("row_count")).alias("null_pct"), "row_count")
 
 
 def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -160,7 +159,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     numeric summary or the most frequent text value."""
     spark = df.sparkSession
     fields = df.schema.fields
-    nulls = _null_counts_long(df)
+    nulls = catalog_profile({"": df}).select("row_count", F.inline("nulls"))
     # Distinct counts and top values from one grouped count over all columns.
     pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_key_text(f.name, f.dataType).alias("value"))
                       for f in fields])
@@ -262,14 +261,8 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column] | None = None
 
 def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Name, display name, row count and column count of every table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), F.lit(display_name(name)).alias("display_name"),
-        "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
-        for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    shown = F.create_map(*[F.lit(x) for name in tables for x in (name, display_name(name))])
+    return catalog_profile(tables).select("table_name", shown[F.col("table_name")].alias("display_name"), "row_count", "column_count")
 
 
 def logical_bytes(df: DataFrame) -> Column:
@@ -285,11 +278,4 @@ def logical_bytes(df: DataFrame) -> Column:
 
 def table_size(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Logical size of every table in bytes and megabytes (bytes / 1024^2, 2 decimals)."""
-    parts = [df.agg(logical_bytes(df).alias("bytes")).select(
-        F.lit(name).alias("table_name"), "bytes",
-        F.bround(F.col("bytes") / F.lit(1024.0 * 1024.0), 2).alias("size_mb"))
-        for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return catalog_profile(tables).select("table_name", "bytes", megabytes(F.col("bytes")).alias("size_mb"))

@@ -65,13 +65,12 @@ def overview_report(spark: SparkSession, root: str, out: str | None = None) -> D
         F.struct(F.lit(k).alias("item"), F.col(k).cast("double").alias("value"))
         for k in ("orders", "customers", "products", "sellers")])))
     months = commerce.monthly_orders(t["shop_orders"])
-    inventory = profile.table_inventory(t)
-    sizes = profile.table_size(t)
+    figures = {"rows": F.col("row_count"), "columns": F.col("column_count"), "size_mb": profile.megabytes(F.col("bytes"))}
+    tables = profile.catalog_profile(t).select("table_name", F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), value.cast("double").alias("value")) for section, value in figures.items()])))
     report = (_long("kpi", kpi_rows, F.col("item"), F.col("value"))
               .unionByName(_long("month", months, F.coalesce(F.col("month"), F.lit("none")), F.col("orders")))
-              .unionByName(_long("rows", inventory, F.col("table_name"), F.col("row_count")))
-              .unionByName(_long("columns", inventory, F.col("table_name"), F.col("column_count")))
-              .unionByName(_long("size_mb", sizes, F.col("table_name"), F.col("size_mb"))))
+              .unionByName(tables.select("section", F.col("table_name").alias("item"), "value")))
     out = out or work_dir(spark, "overview_report")
     snapshots.publish(report, out, note="overview")
     return snapshots.read_current(spark, out)

@@ -31,3 +31,29 @@ def test_view_of_chosen_persons(spark, root, scores):
     history = {(r.customer_unique_id, r["rank"], r.category, r["items"]) for r in rows if r.section == "history"}
     want = recommender.customer_category_history(spark, root).where(f"customer_unique_id in {tuple(known)}")
     assert history == {(r.customer_unique_id, r["rank"], r.category, r["items"]) for r in want.collect()}
+
+
+def test_refreshed_recommendations(spark, root, tmp_path, monkeypatch):
+    """Each person has the rows of one run, and these are what the view shows for that run's purchases."""
+    since, table = "2018-07-01 00:00:00", str(tmp_path / "recs")
+    early = tmp_path / "early"
+    early.mkdir()
+    for name in ("order_items", "products", "shop_customers"):
+        (early / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    spark.read.parquet(f"{root}/shop_orders.parquet").where(f"order_purchase_timestamp < '{since}'").write.parquet(str(early / "shop_orders.parquet"))
+    view = lambda folder: {(r.customer_unique_id, r["rank"]): (r.category, r.score, r.percent, r.band) for r in
+                           persons.customer_recommendation_view(spark, folder).where("section = 'recommendation'").collect()}
+    before, after = view(str(early)), view(root)
+    bought = recommender.interactions(spark, root).where("product_category_name is not null")
+    fresh = {r[0] for r in bought.where(f"order_purchase_timestamp >= '{since}' or order_purchase_timestamp is null").select("customer_unique_id").distinct().collect()}
+    got = persons.refresh_recommendations(spark, root, table=table).collect()
+    known = {p for p, _ in before}
+    want = {key: (2, *row) for key, row in after.items() if key[0] in fresh or key[0] not in known}
+    want |= {key: (1, *row) for key, row in before.items() if (key[0], 1) not in want}
+    assert {(r.customer_unique_id, r["rank"]): (r.run, r.category, r.score, r.percent, r.band) for r in got} == want and len(got) == len(want)
+    # A rerun trains nothing and changes nothing; chosen persons are rescored.
+    monkeypatch.setattr(persons, "_fit", None)
+    assert sorted(map(tuple, persons.refresh_recommendations(spark, root, table=table).collect())) == sorted(map(tuple, got))
+    old = min(p for p in known if want[p, 1][0] == 1)
+    again = persons.refresh_recommendations(spark, root, persons=[old], table=table).where("run = 2").select("customer_unique_id").distinct()
+    assert {r[0] for r in again.collect()} == {r.customer_unique_id for r in got if r.run == 2} | {old}
