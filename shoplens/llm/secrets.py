@@ -1,9 +1,9 @@
 """Secrets in text: patterns, and encoded keys confirmed by their structure.
 
 Runs of base64 or hexadecimal characters are decoded and reported only if what
-they hold has the structure of a key: nested DER values whose lengths add up,
-length-prefixed SSH fields that start with a key type, or a signed token whose
-header is JSON with an algorithm.
+they hold has the structure of a secret key: nested DER values whose lengths
+add up, a private key file of OpenSSH, or a signed token whose header is JSON
+with an algorithm.  Public keys and certificates are no secrets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\)(?!n)|(?<=\\n))([A-Za-z0
                      rf"(?:(?:{BREAK.pattern}[A-Za-z0-9+/]+)+={{0,2}})?")
 ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){16,}(?![0-9A-Fa-f])")
 KINDS = ("assign", "access", "hex", "signed", "der", "ssh")
-SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+#: Object identifiers of encryption by password (PKCS 5 and PKCS 12), without their last numbers.
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 Span = tuple[int, int, str]
 
@@ -76,13 +77,19 @@ def der_values(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """A sequence that holds a version number, and then numbers, or an algorithm and a key, or a key."""
+    """A sequence that holds a version number, and then numbers, or an algorithm and a key, or a key.
+
+    An encrypted key has no version number, but names how a password encrypted it.
+    """
     if len(data) < 16 or data[0] != 0x30:
         return False
     whole = der_values(data)
     if whole is None or len(whole) != 1:
         return False
     parts = der_values(whole[0][1])
+    if parts and [tag for tag, _ in parts] == [0x30, 4]:
+        method = der_values(parts[0][1])
+        return bool(method) and method[0][0] == 6 and method[0][1].startswith(BY_PASSWORD)
     if not parts or parts[0][0] != 2 or len(parts[0][1]) != 1:
         return False
     tags = [tag for tag, _ in parts[1:]]
@@ -95,25 +102,11 @@ def is_der_key(data: bytes) -> bool:
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """A private key file of OpenSSH, or fields with their lengths in front, the first a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        data = data[15:]
-        fields = ssh_fields(data, 3)
-        return fields is not None and len(fields) == 3
-    fields = ssh_fields(data, None)
-    return bool(fields) and len(fields) >= 2 and fields[0].startswith(SSH_TYPES)
-
-
-def ssh_fields(data: bytes, count: int | None) -> list[bytes] | None:
-    """The first ``count`` fields, or all if they fill ``data`` exactly; None if the lengths are wrong."""
-    fields, at = [], 0
-    while at < len(data) if count is None else len(fields) < count:
-        size = int.from_bytes(data[at:at + 4], "big")
-        if at + 4 + size > len(data) or len(data) < at + 4:
-            return None
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return fields
+    """A private key file of OpenSSH: after its name, three fields with their lengths in front, and the keys."""
+    name, at = b"openssh-key-v1\0", 15
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return data.startswith(name) and at < len(data)
 
 
 def is_signed_token(text: str) -> bool:
