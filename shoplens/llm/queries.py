@@ -131,8 +131,8 @@ def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's code, its error and that of all vectors with its label, and a digest of the codebooks."""
     vectors = read(spark, root, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
     books = vector_codes.fit(vectors)
-    codes = staged(vectors.select("vec_id", "label", vector_codes.coded(F.col("vector"), books).alias("of"))
-                   .where("of.code is not null").select("vec_id", "label", "of.code", "of.error"), "vector-codes")
+    codes = staged(vectors.select("vec_id", "label", vector_codes.coded(F.col("vector"), books).alias("of")), "vector-codes")
+    codes = codes.select("vec_id", "label", "of.code", "of.error").where("code is not null")
     errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
