@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +16,20 @@ SALES_COLUMNS = ("order_id", "order_item_id", "order_status", "order_purchase_ti
                  "price", "freight_value", "delivery_days", "review_score")
 
 
-def checked_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
+def checked_sales(tables: Mapping[str, DataFrame], more: Sequence[str] = ()) -> DataFrame:
     """Every sold item with its order, customer, product, seller and reviews, and ``reasons``.
 
     ``reasons`` lists what the catalog doesn't know of the item: order,
     customer (of a known order), product, seller.  Exact copies of a row count
-    once.  ``review_score`` is the mean over the order's reviews.
+    once.  ``review_score`` is the mean over the order's reviews.  ``more`` may
+    name customer_zip_code and seller_zip_code.
     """
     known = lambda name: F.lit(True).alias(f"_{name}")
     orders = tables["shop_orders"].distinct().select("*", known("order"))
-    customers = tables["shop_customers"].select("customer_id", "customer_unique_id", "customer_state", known("customer"))
+    customers = tables["shop_customers"].select("customer_id", "customer_unique_id", "customer_state", "customer_zip_code", known("customer"))
     names = broadcast_if_small(tables["category_translation"].select("product_category_name", "product_category_name_english"))
     products = tables["products"].select("product_id", "product_category_name", known("product"))
-    sellers = tables["sellers"].select("seller_id", "seller_state", known("seller"))
+    sellers = tables["sellers"].select("seller_id", "seller_state", "seller_zip_code", known("seller"))
     reviews = tables["order_reviews"].distinct().groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
     days = F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_delivered_timestamp)") / F.lit(86_400e6)
     reason = lambda name, applies=F.lit(True): F.when(F.col(f"_{name}").isNull() & applies, F.lit(f"unknown {name}"))
@@ -40,7 +41,7 @@ def checked_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
             .withColumn("delivery_days", days)
             .withColumn("reasons", F.array_compact(F.array(
                 reason("order"), reason("customer", F.col("_order").isNotNull()), reason("product"), reason("seller"))))
-            .select(*SALES_COLUMNS, "reasons"))
+            .select(*SALES_COLUMNS, *more, "reasons"))
 
 
 def dashboard_metrics(sales: DataFrame) -> DataFrame:
