@@ -15,10 +15,10 @@ import argparse
 import ast
 import sys
 
-from .plans import analytics, behaviour, persons, recommender, reports, sales, training
+from .plans import analytics, behaviour, persons, recommender, reports, sales, several_features, training
 from .streaming import jobs as streams
 
-MODULES = (analytics, recommender, training, reports, persons, sales, behaviour, streams)
+MODULES = (analytics, recommender, training, reports, persons, sales, behaviour, several_features, streams)
 
 
 def find_job(name: str):
