@@ -43,18 +43,20 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in sorted(rules, key=lambda r: (-len(r), r))], F.lit(None).cast("string"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, exact: float) -> DataFrame:
     """(host, rank): what spreads from ``seeds`` (host, seed) over ``links`` (from, to, share).
 
     A host's rank is (1 - damping) times its seed, plus damping times what its
-    neighbours pass on.
+    neighbours pass on.  It has settled when no host's rank grew by more than ``exact`` in a round.
     """
     start = seeds.select("host", (F.col("seed") * (1 - damping)).alias("rank"))
-    ranks = start
-    for _ in range(0 if links.isEmpty() else rounds):
+    ranks, grown = start, 0.0 if links.isEmpty() else 1.0
+    while grown > exact:
         passed = (ranks.join(links, ranks["host"] == links["from"])
                   .select(F.col("to").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")))
+        before = ranks.withColumnRenamed("rank", "before")
         ranks = staged(start.unionByName(passed).groupBy("host").agg(F.sum("rank").alias("rank")), "links")
+        grown = ranks.join(before, "host", "left").agg(F.max(F.col("rank") - F.coalesce("before", F.lit(0.0)))).first()[0] or 0.0
     return ranks
 
 
@@ -64,7 +66,7 @@ def shares(links: DataFrame) -> DataFrame:
     return staged(links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")), "links")
 
 
-def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds: int = 10,
+def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, exact: float = 1e-4,
           threshold: float = 0.5) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): host, path, rule, verdict, trust, distrust.
 
@@ -72,7 +74,8 @@ def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds
     ``block``; the longest that fits decides.  Other pages are blocked if their
     host's distrust exceeds its trust and reaches ``threshold`` times what a
     host with only blocked pages has from itself; else they are allowed.  A
-    host's seed is the share of its pages that rules block (or allow).  Null
+    host's seed is the share of its pages that rules block (or allow), in which
+    repeated rows count each time.  Null
     addresses and those without ``://`` have an empty host, which has no links.
     """
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
@@ -85,8 +88,8 @@ def judge(pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds
     target = F.explode(F.regexp_extract_all("html", F.lit(LINKS), F.lit(1)))
     links = pages.select(host(F.col("url")).alias("source"), target.alias("target")).withColumn("target", F.translate("target", UPPER, LOWER))
     links = shares(staged(links.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links")), "links"))
-    trust = spread(links.selectExpr("source as from", "target as to", "share"), seeds.select("host", F.col("allow").alias("seed")), damping, rounds)
-    distrust = spread(links.selectExpr("target as from", "source as to", "share"), seeds.select("host", F.col("block").alias("seed")), damping, rounds)
+    trust = spread(links.selectExpr("source as from", "target as to", "share"), seeds.select("host", F.col("allow").alias("seed")), damping, exact)
+    distrust = spread(links.selectExpr("target as from", "source as to", "share"), seeds.select("host", F.col("block").alias("seed")), damping, exact)
     hosts = staged(trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full"), "links")
     trusted, distrusted = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     bad = (distrusted > trusted) & (distrusted >= threshold * (1 - damping))

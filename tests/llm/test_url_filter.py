@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def test_links_spread_trust_and_distrust(spark):
              (3, "http://bad.net/", "", None), (4, "http://farm.com/", link("bad.net"), None), (5, "http://owner.com/", link("farm.com"), None),
              (6, "http://far.com/", None, None), (7, None, link("bad.net"), None), (7, "http://alone.com", "", None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string, rule string")
-    got = {r.host: r for r in url_filter.judge(table, {"good.org/": "allow", "bad.net/": "block"}, damping=0.5, rounds=4).collect()}
+    got = {r.host: r for r in url_filter.judge(table, {"good.org/": "allow", "bad.net/": "block"}, damping=0.5).collect()}
     assert {h: r.verdict for h, r in got.items()} == {
         "good.org": "allow", "friend.com": "allow", "far.com": "allow", "bad.net": "block", "farm.com": "block", "owner.com": "allow",
         "": "allow", "alone.com": "allow"}
@@ -54,3 +55,18 @@ def test_distrust_does_not_depend_on_other_links_to_a_blocked_host(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in url_filter.judge(table, {"bad.net/": "block"}).collect()}
     assert got == {k: "allow" if k == 1 else "block" for k in range(30)}
+
+
+def test_ranks_settle(spark):
+    """Against solving the equations directly, with a long ring of hosts among the links."""
+    drawn, count = np.random.default_rng(5), 30
+    links = np.zeros((count, count))
+    links[np.arange(20), (np.arange(20) + 1) % 20] = 1
+    links[drawn.integers(0, count, 40), drawn.integers(0, count, 40)] += 1
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    seeds = (drawn.random(count) < 0.2).astype(float)
+    table = spark.createDataFrame([(f"h{i}", f"h{j}", float(share[i, j])) for i, j in zip(*np.nonzero(share))], "from string, to string, share double")
+    start = spark.createDataFrame([(f"h{i}", float(s)) for i, s in enumerate(seeds)], "host string, seed double")
+    got = {r.host: r["rank"] for r in url_filter.spread(table, start, 0.85, 1e-4).collect()}
+    want = np.linalg.solve(np.eye(count) - 0.85 * share.T, 0.15 * seeds)
+    assert [got[f"h{i}"] for i in range(count)] == pytest.approx(want.tolist(), abs=2e-3)
