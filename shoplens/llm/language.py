@@ -29,6 +29,10 @@ def letter_table() -> np.ndarray:
     return np.array([ord(c[0]) for c in lower], np.uint32)
 
 
+#: Letters looked up at a time, so that a very long text needs no more memory than others.
+PIECE = 1_000_000
+
+
 def codewords(count: int) -> np.ndarray:
     """One row of -1 and 1 for each of ``count`` languages.
 
@@ -53,7 +57,11 @@ class LanguageModel:
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The answer of every classifier (the sign is the bit) and the number of trigrams, by text."""
         slots, edges = trigrams(texts, self.letters)
-        sums = np.add.reduceat(self.weights[slots], edges[:-1], axis=0)
+        sums = np.zeros((len(texts), self.weights.shape[1]), self.weights.dtype)
+        for start in range(0, len(slots), PIECE):  # each takes a row of weights per letter
+            own = slots[start:start + PIECE]
+            first, last = np.searchsorted(edges, start, side="right") - 1, np.searchsorted(edges, start + len(own))
+            sums[first:last] += np.add.reduceat(self.weights[own], np.maximum(edges[first:last] - start, 0), axis=0)
         counts = np.add.reduceat((slots > 0).astype(np.int64), edges[:-1])
         return sums / np.sqrt(np.maximum(counts, 1))[:, None], counts
 

@@ -123,3 +123,13 @@ def test_fit_without_labels(spark, odd_docs, labelled):
     one = labelled[1].where("toxic = 1 and quality = 1").limit(3)
     assert quality.fit(labelled[0], one).score("text") > 0.9
     assert toxicity.fit(labelled[0], one).judge(["text"])[0][0] > 0.9
+
+
+@pytest.mark.parametrize("piece", [7, 1000])
+def test_long_texts_are_read_in_pieces(monkeypatch, piece):
+    drawn = np.random.default_rng(2)
+    model = language.LanguageModel(["de", "en", "es"], drawn.integers(-9, 9, (1 << language.TABLE_BITS, 3)).astype(float), np.ones((3, 3)), language.letter_table())
+    texts = ["", "a", prose(1, 300), "", prose(2, 2), prose(3, 900, "de")]
+    whole = model.bits(texts)
+    monkeypatch.setattr(language, "PIECE", piece)
+    assert all((a == b).all() for a, b in zip(whole, model.bits(texts)))
