@@ -39,12 +39,19 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if is_text(f.dataType)]
 
 
-def is_missing(name: str, dtype: T.DataType) -> Column:
-    """True for a null cell, or a NaN cell of a floating column."""
-    c = F.col(name)
-    if is_floating(dtype):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+def quoted(name: str) -> str:
+    """A column name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_missing(name: str, dtype: T.DataType) -> str:
+    """SQL text that is true for a null cell, or a NaN cell of a floating column.
+
+    Wide tables take one such test for each column; as one SQL text they are
+    planned several times faster than as separate column objects.
+    """
+    c = quoted(name)
+    return f"({c} is null or isnan({c}))" if is_floating(dtype) else f"({c} is null)"
 
 
 def present_value(name: str, dtype: T.DataType) -> Column:

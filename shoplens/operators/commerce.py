@@ -9,6 +9,7 @@ the result allows, and ranks only aggregated rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -214,54 +215,50 @@ def top_selling_products(items: DataFrame, products: DataFrame, translation: Dat
 
 def _repeats(name: str, df: DataFrame) -> DataFrame:
     """Rows minus distinct rows, from one grouped count of whole rows."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("_distinct")).select(
-        F.lit(name).alias("check"),
-        (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("_distinct")).alias("bad_rows"),
-        F.coalesce(F.col("total_rows"), F.lit(0)).alias("total_rows"))
+    return df.groupBy(*df.columns).agg(F.expr("count(*) as copies")).selectExpr(
+        f"'{name}' as check", "coalesce(sum(copies), 0) - count(*) as bad_rows", "coalesce(sum(copies), 0) as total_rows")
 
 
-def _orphans(name: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key is null or matches no parent key, and all child rows.
+def _dangling(key: str, parent: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """For each child table: rows whose key is null or matches no parent row, and all rows.
 
-    Child rows are counted per key first, so a key with very many rows is one
-    row in the join.
+    Parent and children are counted in one grouping by key, without a join.
+    Counting starts before the shuffle, so a key with very many rows moves as
+    one row per task.
     """
-    keys = (parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
-            .distinct().withColumn("_found", F.lit(True)))
-    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(keys, key, "left")
-    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
-    return counted.agg(total(F.when(F.col("_found").isNull(), F.col("_rows"))).alias("bad_rows"),
-                       total("_rows").alias("total_rows")).select(F.lit(name).alias("check"), "bad_rows", "total_rows")
+    rows = parent.where(F.col(key).isNotNull()).selectExpr(key, "-1 as child")
+    for number, child in enumerate(children.values()):
+        rows = rows.unionAll(child.selectExpr(key, f"{number} as child"))
+    counts = [f"count_if(child = {number}) as rows_{number}" for number in range(len(children))]
+    per_key = rows.groupBy(key).agg(*map(F.expr, ["count_if(child = -1) > 0 as found", *counts]))
+    checks = ", ".join(f"named_struct('check', '{name}', 'bad_rows', coalesce(sum(if(found, 0, rows_{number})), 0), "
+                       f"'total_rows', coalesce(sum(rows_{number}), 0))" for number, name in enumerate(children))
+    return per_key.agg(F.expr(f"array({checks}) as checks")).selectExpr("inline(checks)")
+
+
+def _category_gaps(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Products without a category, and with one that has no translation."""
+    names = translation.selectExpr("product_category_name", "true as translated").distinct()
+    gaps = products.groupBy("product_category_name").agg(F.expr("count(*) as rows")).join(names, "product_category_name", "left")
+    check = lambda name, bad: (f"named_struct('check', '{name}', 'bad_rows', coalesce(sum(if({bad}, rows, 0)), 0), "
+                               "'total_rows', coalesce(sum(rows), 0))")
+    return gaps.agg(F.expr("array(" + check("products_null_category", "product_category_name is null") + ", " + check(
+        "products_untranslated", "product_category_name is not null and translated is null") + ") as checks")).selectExpr("inline(checks)")
 
 
 def catalog_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Twelve data-quality checks: repeated rows, dangling references and category gaps."""
-    o, c, i = tables["shop_orders"], tables["shop_customers"], tables["order_items"]
-    p, pay, r = tables["products"], tables["order_payments"], tables["order_reviews"]
-    s, t = tables["sellers"], tables["category_translation"]
-    names = t.select("product_category_name").distinct().withColumn("_translated", F.lit(True))
-    categories = p.select("product_category_name").join(names, "product_category_name", "left").agg(
-        F.count_if(F.col("product_category_name").isNull()).alias("_null"),
-        F.count_if(F.col("product_category_name").isNotNull() & F.col("_translated").isNull()).alias("_untranslated"),
-        F.count(F.lit(1)).alias("total_rows"))
+    orders, items = tables["shop_orders"], tables["order_items"]
+    payments, reviews = tables["order_payments"], tables["order_reviews"]
     checks = [
-        _repeats("orders_repeated_rows", o),
-        _repeats("items_repeated_rows", i),
-        _repeats("payments_repeated_rows", pay),
-        _repeats("reviews_repeated_rows", r),
-        _orphans("orders_without_customer", o, "customer_id", c),
-        _orphans("items_without_order", i, "order_id", o),
-        _orphans("items_without_product", i, "product_id", p),
-        _orphans("items_without_seller", i, "seller_id", s),
-        _orphans("payments_without_order", pay, "order_id", o),
-        _orphans("reviews_without_order", r, "order_id", o),
-        categories.select(F.lit("products_null_category").alias("check"), F.col("_null").alias("bad_rows"),
-                          "total_rows"),
-        categories.select(F.lit("products_untranslated").alias("check"), F.col("_untranslated").alias("bad_rows"),
-                          "total_rows"),
+        _repeats("orders_repeated_rows", orders),
+        _repeats("items_repeated_rows", items),
+        _repeats("payments_repeated_rows", payments),
+        _repeats("reviews_repeated_rows", reviews),
+        _dangling("customer_id", tables["shop_customers"], {"orders_without_customer": orders}),
+        _dangling("order_id", orders, {"items_without_order": items, "payments_without_order": payments, "reviews_without_order": reviews}),
+        _dangling("product_id", tables["products"], {"items_without_product": items}),
+        _dangling("seller_id", tables["sellers"], {"items_without_seller": items}),
+        _category_gaps(tables["products"], tables["category_translation"]),
     ]
-    out = checks[0]
-    for ch in checks[1:]:
-        out = out.unionByName(ch)
-    return out
+    return reduce(DataFrame.unionByName, checks)

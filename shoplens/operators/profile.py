@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import (
-    display_name, is_floating, is_missing, is_numeric, is_text, pct, present_value,
+    display_name, is_floating, is_missing, is_numeric, is_text, pct, present_value, quoted,
 )
 from .quantiles import QUARTILES, box_statistics, positioned_counts, quantiles_from_positions, value_counts
 
@@ -29,9 +29,8 @@ def _names_frame(spark: SparkSession, names: Sequence[str], column: str = "colum
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, columns and null cells (null, or NaN in floating columns) of one table."""
-    nulls = [F.count_if(is_missing(f.name, f.dataType)) for f in df.schema.fields]
-    total = sum(nulls[1:], nulls[0]) if nulls else F.lit(0)
-    return df.agg(F.count(F.lit(1)).alias("row_count"), total.cast("bigint").alias("null_cells")).select(
+    nulls = " + ".join(f"count_if{is_missing(f.name, f.dataType)}" for f in df.schema.fields) or "0L"
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.expr(nulls).alias("null_cells")).select(
         F.lit(table_name).alias("table_name"), "row_count",
         F.lit(len(df.columns)).cast("int").alias("column_count"), "null_cells")
 
@@ -41,10 +40,10 @@ def catalog_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     bytes (logical size) and ``nulls``, the null count of every column."""
     parts = []
     for name, df in tables.items():
-        nulls = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.count_if(is_missing(f.name, f.dataType)).alias("null_count"))
-                          for f in df.schema.fields])
+        nulls = ", ".join(f"count_if{is_missing(f.name, f.dataType)}" for f in df.schema.fields)
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                            F.lit(len(df.columns)).cast("int").alias("column_count"), logical_bytes(df).alias("bytes"), nulls.alias("nulls")))
+                            F.lit(len(df.columns)).cast("int").alias("column_count"), logical_bytes(df).alias("bytes"),
+                            F.arrays_zip(F.lit(df.columns).alias("column_name"), F.expr(f"array({nulls})").alias("null_count")).alias("nulls")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -267,13 +266,9 @@ def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def logical_bytes(df: DataFrame) -> Column:
     """Aggregate: UTF-8 bytes of non-null text plus 8 per non-null other value."""
-    terms = []
-    for f in df.schema.fields:
-        if is_text(f.dataType):
-            terms.append(F.coalesce(F.sum(F.octet_length(F.col(f.name))), F.lit(0)))
-        else:
-            terms.append(F.count(F.col(f.name)) * F.lit(8))
-    return sum(terms[1:], terms[0]).cast("bigint")
+    terms = [f"coalesce(sum(octet_length({quoted(f.name)})), 0L)" if is_text(f.dataType) else f"8L * count({quoted(f.name)})"
+             for f in df.schema.fields]
+    return F.expr(" + ".join(terms))
 
 
 def table_size(tables: Mapping[str, DataFrame]) -> DataFrame:
