@@ -1,7 +1,7 @@
 """Near-duplicate documents by 64-bit similarity fingerprints.
 
-Every distinct fingerprint carries a table of its Hamming distances to fixed
-reference fingerprints (pivots).  By the triangle inequality, two fingerprints
+Every distinct fingerprint carries its Hamming distances to fixed reference
+fingerprints (pivots), computed once.  By the triangle inequality, two fingerprints
 whose distances to some pivot differ by more than the limit are too far apart,
 so the largest coordinate difference discards most pairs and only the
 survivors are compared bit by bit.
@@ -10,12 +10,15 @@ Pairs come from blocks of bits instead of from a comparison of everything:
 with ``limit + 2`` blocks, two fingerprints within the limit agree in at least
 two whole blocks.  Fingerprints that share two blocks meet in one task, sorted,
 as a stream; tasks report each found group as links to one member, never all
-its pairs.
+its pairs.  Where very many share two blocks, they must also share one of
+``limit + 1`` parts of the other bits, so the work for each fingerprint grows
+slowly with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -28,7 +31,9 @@ from .common import staged, text_hash
 from .components import connected_components
 
 PIVOTS = 16
-#: Fingerprints of one key that are compared in one task; larger groups are split.
+#: The columns that hold a fingerprint's distances to the pivots, eight in each.
+TABLE = [f"pivots_{k}" for k in range(PIVOTS // 8)]
+#: Fingerprints of one key that are compared in one task; larger groups are narrowed, then split.
 GROUP_ROWS = 8192
 
 
@@ -75,19 +80,47 @@ def pivots(count: int = PIVOTS) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(str(i), 42) for i in range(count)], np.uint64)
 
 
-def pivot_distances(prints: np.ndarray) -> np.ndarray:
-    """One row for each fingerprint: its Hamming distance to every pivot."""
-    return np.bitwise_count(prints[:, None] ^ pivots()[None, :]).astype(np.int8)
+def pivot_table(prints: Column) -> list[Column]:
+    """The columns ``TABLE``: the Hamming distances to all pivots, one byte each."""
+    distance = [F.bit_count(prints.bitwiseXOR(F.lit(int(p)).cast("long"))).cast("long") for p in pivots().view(np.int64)]
+    packed = lambda eight: reduce(Column.bitwiseOR, [F.shiftleft(d, 8 * k) for k, d in enumerate(eight)])
+    return [packed(distance[8 * n:8 * n + 8]).alias(name) for n, name in enumerate(TABLE)]
+
+
+def distances(rows: pd.DataFrame) -> np.ndarray:
+    """One line of distances for each row, from its columns ``TABLE``."""
+    return np.ascontiguousarray(rows[TABLE].to_numpy(np.int64)).view(np.int8)
+
+
+def cut(bits: list[int], parts: int) -> list[int]:
+    """Masks that cut the given bit numbers into ``parts`` runs of nearly equal length."""
+    edges = [len(bits) * k // parts for k in range(parts + 1)]
+    return [sum(1 << b for b in bits[edges[k]:edges[k + 1]]) for k in range(parts)]
+
+
+def masked(prints: Column, mask: int) -> Column:
+    return prints.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long"))
+
+
+def block_pairs(max_bits: int) -> list[int]:
+    """Masks of every choice of two of ``max_bits + 2`` blocks of bits."""
+    return [a | b for a, b in combinations(cut(list(range(64)), max_bits + 2), 2)]
 
 
 def block_keys(prints: Column, max_bits: int) -> Column:
-    """Every choice of two of ``max_bits + 2`` blocks of bits, each with the fingerprint's bits there."""
-    count = max_bits + 2
-    edges = [64 * k // count for k in range(count + 1)]
-    masks = [sum(1 << b for b in range(edges[k], edges[k + 1])) for k in range(count)]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return F.array(*[F.struct(F.lit(n).cast("short").alias("pair"), prints.bitwiseAND(F.lit(signed(a | b)).cast("long")).alias("bits"))
-                     for n, (a, b) in enumerate(combinations(masks, 2))])
+    """For each of the :func:`block_pairs`, its number and the fingerprint's bits there."""
+    return F.array(*[F.struct(F.lit(n).cast("short").alias("pair"), masked(prints, mask).alias("bits"))
+                     for n, mask in enumerate(block_pairs(max_bits))])
+
+
+def narrower_keys(prints: Column, pair: Column, max_bits: int) -> Column:
+    """The bits outside block pair number ``pair`` in ``max_bits + 1`` parts; near fingerprints agree in one of them."""
+    keys = None
+    for n, mask in enumerate(block_pairs(max_bits)):
+        others = cut([b for b in range(64) if not mask >> b & 1], max_bits + 1)
+        own = F.array(*[F.struct(F.lit(k).cast("short").alias("third"), masked(prints, m).alias("more")) for k, m in enumerate(others)])
+        keys = F.when(pair == n, own) if keys is None else keys.when(pair == n, own)
+    return keys
 
 
 def near(prints: np.ndarray, table: np.ndarray, one: int, rest: np.ndarray, max_bits: int) -> np.ndarray:
@@ -120,19 +153,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has one long column, ``fingerprint``, without repeats.
     """
-    keyed = prints.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), max_bits)).alias("key"))
-    keyed = keyed.select("fingerprint", "key.pair", "key.bits")
-    counts = keyed.groupBy("pair", "bits").count()
-    # A key with very many fingerprints is dealt out in parts, and every two parts meet once.
-    large = staged(counts.where(F.col("count") > GROUP_ROWS)
-                   .select("pair", "bits", F.ceil(2 * F.col("count") / GROUP_ROWS).cast("int").alias("parts")), "simhash")
+    own = ["fingerprint", *TABLE]
+    prints = prints.select("fingerprint", *pivot_table(F.col("fingerprint")))
+    keyed = prints.select(*own, F.explode(block_keys(F.col("fingerprint"), max_bits)).alias("key")).select(*own, "key.*")
+    large = staged(keyed.groupBy("pair", "bits").count().where(F.col("count") > GROUP_ROWS).drop("count"), "simhash")
+    more = F.explode(narrower_keys(F.col("fingerprint"), F.col("pair"), max_bits)).alias("key")
+    narrowed = keyed.join(large, ["pair", "bits"]).select(*own, "pair", "bits", more).select(*own, "pair", "bits", "key.*")
+    narrow = ["pair", "bits", "third", "more"]
+    # What still has very many fingerprints is dealt out in parts, and every two parts meet once.
+    split = staged(narrowed.groupBy(*narrow).count().where(F.col("count") > GROUP_ROWS)
+                   .select(*narrow, F.ceil(2 * F.col("count") / GROUP_ROWS).cast("int").alias("parts")), "simhash")
+    few = keyed.join(large, ["pair", "bits"], "left_anti").selectExpr(*own, "pair", "bits", "-1S as third", "0L as more")
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     other = F.sequence(F.lit(0), F.col("parts") - 1)
-    split = (keyed.join(large, ["pair", "bits"], "left")
+    dealt = (few.unionByName(narrowed).join(split, narrow, "left")
              .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part)
              .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(other)))
-             .select("fingerprint", "pair", "bits", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    key = ["pair", "bits", "low", "high"]
+             .select(*own, *narrow, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    key = [*narrow, "low", "high"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -141,26 +179,25 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
             changed = (batch[key].to_numpy()[1:] != batch[key].to_numpy()[:-1]).any(axis=1)
             starts = np.concatenate(([0], np.flatnonzero(changed) + 1))
             kept = batch.iloc[starts[-1]:]  # its group may go on
-            yield group_links(batch["fingerprint"].to_numpy()[:starts[-1]], starts, max_bits)
+            yield group_links(batch.iloc[:starts[-1]], starts, max_bits)
         if kept is not None:
-            yield group_links(kept["fingerprint"].to_numpy(), np.array([0, len(kept)]), max_bits)
+            yield group_links(kept, np.array([0, len(kept)]), max_bits)
 
-    return split.repartition(*key).sortWithinPartitions(*key).mapInPandas(search, "a long, b long").distinct()
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInPandas(search, "a long, b long").distinct()
 
 
-def group_links(signed: np.ndarray, edges: np.ndarray, max_bits: int) -> pd.DataFrame:
+def group_links(rows: pd.DataFrame, edges: np.ndarray, max_bits: int) -> pd.DataFrame:
     """Links within each run of rows between two neighbouring ``edges``."""
     sizes = np.diff(edges)
-    found = []
+    signed, table = rows["fingerprint"].to_numpy(), distances(rows)
     prints = signed.view(np.uint64)
     pairs = edges[:-1][sizes == 2]  # most groups: compared all at once
-    table = pivot_distances(prints[np.concatenate([pairs, pairs + 1])]) if len(pairs) else np.zeros((0, PIVOTS), np.int8)
-    pairs = pairs[np.abs(table[:len(pairs)] - table[len(pairs):]).max(axis=1, initial=0) <= max_bits]
+    pairs = pairs[np.abs(table[pairs] - table[pairs + 1]).max(axis=1) <= max_bits]
     pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= max_bits]
-    found.append(np.stack([signed[pairs], signed[pairs + 1]], axis=1))
+    found = [np.stack([signed[pairs], signed[pairs + 1]], axis=1)]
     for k in np.flatnonzero(sizes > 2):
         own = slice(edges[k], edges[k + 1])
-        links = links_in_group(prints[own], pivot_distances(prints[own]), max_bits)
+        links = links_in_group(prints[own], table[own], max_bits)
         if links:
             found.append(signed[own][np.array(links)])
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])

@@ -83,9 +83,10 @@ def linked(prints, limit):
     return name
 
 
-def test_links_connect_what_is_near(spark, monkeypatch):
-    """Chains of near fingerprints around a few centres, with groups small enough to be split."""
-    monkeypatch.setattr(simhash, "GROUP_ROWS", 8)
+@pytest.mark.parametrize("rows", [2, 8, 8192])
+def test_links_connect_what_is_near(spark, monkeypatch, rows):
+    """Chains of near fingerprints around a few centres; groups are split, narrowed or left whole."""
+    monkeypatch.setattr(simhash, "GROUP_ROWS", rows)
     drawn = random.Random(4)
     prints = set()
     for _ in range(6):
@@ -100,11 +101,15 @@ def test_links_connect_what_is_near(spark, monkeypatch):
     assert {p: got.get(p, p) for p in prints} == linked(prints, 4)
 
 
-def test_pivots_never_discard_a_near_pair():
-    prints = np.random.default_rng(1).integers(0, 1 << 63, 200).astype(np.uint64)
-    near = prints ^ np.uint64(0b1011 << 20)
-    apart = np.abs(simhash.pivot_distances(prints) - simhash.pivot_distances(near)).max(axis=1)
-    assert (apart <= 3).all()
+def test_pivot_table_holds_all_distances_and_never_discards_a_near_pair(spark):
+    prints = np.random.default_rng(1).integers(-1 << 63, 1 << 63, 200)
+    near = prints ^ (0b1011 << 20)
+    rows = spark.createDataFrame([(int(p),) for p in np.concatenate([prints, near])], "fingerprint long")
+    rows = rows.select("fingerprint", *simhash.pivot_table(F.col("fingerprint"))).toPandas()
+    table = simhash.distances(rows)
+    plain = [[bin((p ^ int(pivot)) % (1 << 64)).count("1") for pivot in simhash.pivots()] for p in rows["fingerprint"].tolist()]
+    assert [sorted(line) for line in table.tolist()] == [sorted(line) for line in plain]
+    assert (np.abs(table[:200] - table[200:]).max(axis=1) <= 3).all()
 
 
 def test_near_duplicates_of_odd_documents(odd_docs, odd_rows, no_docs):
