@@ -29,6 +29,11 @@ def root():
     return data_root("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_root():
+    return data_root("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

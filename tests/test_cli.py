@@ -1,7 +1,5 @@
 """The command-line runner writes a job's result."""
 
-from conftest import data_root
-
 from shoplens.__main__ import find_job, main
 from shoplens.plans import analytics, recommender
 
@@ -24,8 +22,8 @@ def test_main_writes_parquet(spark, root, tmp_path):
     assert written.count() == analytics.orders_by_state(spark, root).count()
 
 
-def test_chosen_persons_are_rescored_and_merged(spark, tmp_path):
-    root, table, out = data_root("sf0.001"), str(tmp_path / "recs"), str(tmp_path / "out")
+def test_chosen_persons_are_rescored_and_merged(spark, small_root, tmp_path):
+    root, table, out = small_root, str(tmp_path / "recs"), str(tmp_path / "out")
     person = recommender.customer_dictionary(spark, root).agg({"customer_unique_id": "min"}).first()[0]
     assert main(["refresh_recommendations", root, "--set", f"table={table}", "--set", f"persons=['{person}']", "--set", "k=3", "--out", out]) == 0
     written = spark.read.parquet(out)
