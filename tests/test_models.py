@@ -99,6 +99,21 @@ def test_forest_prefix_is_smaller_forest(spark):
     assert a == b
 
 
+def test_forest_scores_all_sizes_at_once_over_many_ranges(spark, monkeypatch):
+    """Each size scores as the smaller forest by its definition, also where a range must ask its neighbours."""
+    monkeypatch.setattr(forest_ops, "RANGE_ROWS", 2)
+    rng = random.Random(3)
+    train = _rows(spark, [(rng.randrange(60), rng.randrange(3)) for _ in range(90)])
+    fitted = forest_ops.fit_forest(train, n_trees=9, seed=4, row_key=KEY)
+    queries = [q * 0.5 for q in range(-4, 130)]
+    scores = fitted.scores_by_size(spark.createDataFrame([(q,) for q in queries], "customer_code double"), [2, 9]).collect()
+    leaves = fitted.leaves.collect()
+    for size in (2, 9):
+        expected = _brute_force_scores([r for r in leaves if r["tree"] < size], queries, size)
+        got = {(r["value"], r["label"]): r["probability"] for r in scores if r["trees"] == size}
+        assert got == pytest.approx({(q, label): p for q in queries for label, p in expected[q].items()})
+
+
 def test_forest_counts_exact_copies_separately(spark):
     train = _rows(spark, [(1, 0)] * 50).withColumn("order_id", F.lit("same"))
     fitted = forest_ops.fit_forest(train, n_trees=30, seed=1, row_key=KEY)
