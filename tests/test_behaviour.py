@@ -23,6 +23,13 @@ def test_product_bought_by_someone_alike(spark):
                    ("C", 1): ("p", 0.0, 2), ("C", 2): ("q", 0.0, 1)}
 
 
+def test_products_are_the_same_however_far_lists_are_read(spark, root, monkeypatch):
+    """Lists read one row at a time at first still give every person the products of the reference SQL."""
+    monkeypatch.setattr(operators, "LIST_ROWS", 1)
+    monkeypatch.setattr(operators, "DEEPER", 3)
+    assert_same_rows(behaviour.recommend_products(spark, root), duckdb_frame(reference_sql("recommend_products"), root), abs_tol=2e-9)
+
+
 def test_terms_and_cities():
     assert operators.terms_of("Bom, BOM!", None) == {"bom", "bom bom"}
     assert operators.terms_of("não", "não 2²x") == {"não", "x", "não x"}
