@@ -116,6 +116,5 @@ def refresh_recommendations(spark: SparkSession, root: str, since: str = "2018-0
     stored = store.read_recommendations(spark, table)
     new = bought.select("customer_unique_id").distinct().join(stored, "customer_unique_id", "left_anti")
     rescored = recommend_from_run(spark, f"{table}/runs/2", asked.unionByName(new).distinct(), k)
-    # Written first, so that the merge doesn't compute the scores again for every use.
-    store.upsert_recommendations(spark, table, numbered(rescored, 2).checkpoint())
+    store.upsert_recommendations(spark, table, numbered(rescored, 2))
     return store.read_recommendations(spark, table).select("customer_unique_id", "rank", "run", "category", "score", "percent", "band")

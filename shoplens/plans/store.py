@@ -45,6 +45,7 @@ def upsert_recommendations(spark: SparkSession, table: str, batch: DataFrame) ->
     paths = snapshots.current(spark, table)
     if paths is None:
         raise FileNotFoundError(f"no stored recommendations in {table}")
+    batch = batch.checkpoint()  # used three times
     # At most one value per bucket.
     touched = {r[0] for r in batch.select(person_bucket(len(paths))).distinct().collect()}
     filled = [snapshots.full_path(table, paths[b]) for b in touched if paths[b]]

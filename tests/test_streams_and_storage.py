@@ -197,3 +197,19 @@ def test_review_stream_counts_reviews_arriving_later(spark, root, tmp_path):
     assert {r["review_score"]: r["reviews"] for r in final} == want
     mean = reviews.agg(F.avg("review_score")).first()[0]
     assert all(abs(r["mean_score"] - mean) < 1e-9 for r in final)
+
+
+def test_merging_computes_the_batch_once(spark, tmp_path):
+    from shoplens.plans import store
+    rows = spark.range(40).selectExpr("cast(id as string) as customer_unique_id", "1 as rank")
+    store.write_recommendations(rows, str(tmp_path / "table"), buckets=3)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store.upsert_recommendations(spark, str(tmp_path / "table"), rows.limit(10).mapInArrow(counted, rows.schema))
+    assert store.read_recommendations(spark, str(tmp_path / "table")).count() == 40
+    assert seen.value == 10
