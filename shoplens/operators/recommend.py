@@ -85,13 +85,10 @@ def rank_sparse_scores(sparse: DataFrame, persons: DataFrame, dictionary: DataFr
     of one row per category.
     """
     lowest = [r[0] for r in dictionary.select("category_code").orderBy("category_code").limit(k).collect()]
-    positive = sparse.where(F.col("score") > 0).select("customer_unique_id", "category_code", "score")
+    listed = sparse.where(F.col("score") > 0).select("customer_unique_id", "category_code", "score")
     if lowest:
-        fill = (persons.select("customer_unique_id")
-                .select("customer_unique_id",
-                        F.explode(F.array(*[F.lit(c).cast("bigint") for c in lowest])).alias("category_code"))
-                .join(positive.select("customer_unique_id", "category_code"),
-                      ["customer_unique_id", "category_code"], "left_anti")
-                .withColumn("score", F.lit(0.0)))
-        positive = positive.unionByName(fill)
-    return rank_scores(positive, k)
+        fill = persons.select("customer_unique_id", F.explode(F.array(*[F.lit(c).cast("bigint") for c in lowest])).alias("category_code"), F.lit(0.0).alias("score"))
+        # Where a code has a score, that counts.  Rows move once, by person.
+        listed = (listed.unionByName(fill).repartition("customer_unique_id")
+                  .groupBy("customer_unique_id", "category_code").agg(F.max("score").alias("score")))
+    return rank_scores(listed, k)

@@ -58,3 +58,24 @@ def test_broadcast_only_after_the_size_check(spark):
     assert "broadcast" in plan(big.join(broadcast_if_small(small, max_rows=10), "k")).lower()
     unmarked = big.join(broadcast_if_small(big.select("k"), max_rows=10), "k")
     assert "ResolvedHint (strategy=broadcast)" not in plan(unmarked)
+
+
+def _moves(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_boosted_scores_are_attached_without_moving_rows(spark):
+    from shoplens.operators.models import BoostingModel
+    model = BoostingModel([5.0], [0, 2], 3, [[0.25, 0.75], [1.0, 0.0]])
+    scores = model.attach_scores(spark.createDataFrame([("a", 1), ("b", 9)], "customer_unique_id string, customer_code bigint"))
+    assert sorted((r["customer_unique_id"], r["label"], r["probability"]) for r in scores.collect()) == [("a", 0, 0.25), ("a", 2, 0.75), ("b", 0, 1.0), ("b", 2, 0.0)]
+    assert _moves(scores) == 0
+
+
+def test_ranking_moves_scores_once(spark):
+    from shoplens.operators import recommend
+    scores = spark.createDataFrame([("a", 1, 0.5), ("a", 7, 0.5)], "customer_unique_id string, category_code bigint, score double")
+    names = spark.createDataFrame([(c, str(c)) for c in range(9)], "category_code bigint, category string")
+    ranked = recommend.rank_sparse_scores(scores, scores.select("customer_unique_id").distinct().checkpoint(), names, 4)
+    assert [(r["category_code"], r["score"]) for r in ranked.orderBy("rank").collect()] == [(1, 0.5), (7, 0.5), (0, 0.0), (2, 0.0)]
+    assert _moves(ranked) + ranked._jdf.queryExecution().executedPlan().toString().count("REPARTITION") <= 2
