@@ -36,7 +36,7 @@ def forest_class_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every person's category probabilities from a forest whose samples can be repeated anywhere."""
     bought = _kept_interactions(spark, root)
     everyone = features.customer_dictionary(bought)
-    return _scores(_fit(bought, everyone, features.category_dictionary(bought)), everyone)
+    return _scores(_fit(bought, everyone, features.category_dictionary(bought)).kept(), everyone)
 
 
 def customer_recommendation_view(spark: SparkSession, root: str, customers: list[str] | None = None, k: int = 5) -> DataFrame:
@@ -54,7 +54,7 @@ def customer_recommendation_view(spark: SparkSession, root: str, customers: list
     bought = _kept_interactions(spark, root)
     everyone, categories = features.customer_dictionary(bought), features.category_dictionary(bought)
     persons = everyone.join(asked, "customer_unique_id", "left_semi")
-    ranked = recommend.rank_sparse_scores(_scores(_fit(bought, everyone, categories), persons), persons, categories, k)
+    ranked = recommend.rank_sparse_scores(_scores(_fit(bought, everyone, categories).kept(), persons), persons, categories, k)
     advice = recommend.label_recommendations(ranked, categories).select(
         "customer_unique_id", F.lit("recommendation").alias("section"), "rank", "category", "score", "percent", "band")
     history = recommend.customer_category_history(bought.join(persons, "customer_unique_id", "left_semi")).select(

@@ -2,10 +2,13 @@
 learnable separable data, determinism, tree prefixes, and saved models."""
 
 import bisect
+import hashlib
+import math
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +117,33 @@ def test_forest_scores_all_sizes_at_once_over_many_ranges(spark, monkeypatch):
         assert got == pytest.approx({(q, label): p for q in queries for label, p in expected[q].items()})
 
 
+def test_repeatable_draws_on_all_cores(spark):
+    """Weights follow from the digests of the row keys, copies and missing keys included, and are drawn in as many tasks as a shuffle has."""
+    triples = [(i % 41, i % 3) for i in range(400)]
+    train = _rows(spark, triples + triples[:30]).withColumn("order_id", F.when(F.col("order_id") != "o7", F.col("order_id")))
+    train = train.unionByName(train.limit(20))
+    want = defaultdict(int)
+    for row in train.collect():
+        key = "|".join(str(row[c]) for c in KEY if row[c] is not None)
+        for tree in range(6):
+            u = int(hashlib.md5(f"9|{tree + 1}|{key}".encode()).hexdigest()[:8], 16) / 2 ** 32
+            limits = np.cumsum([1 / math.factorial(k) for k in range(13)]) / math.e
+            want[tree, row.customer_code, row.category_code] += int((u >= limits).sum())
+    fitted = forest_ops.fit_repeatable_forest(train, KEY, n_trees=6, seed=9).kept()
+    assert {(r.tree, r.value, r.label): r.weight for r in fitted.leaves.collect()} == {key: w for key, w in want.items() if w}
+    assert fitted.table.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_weights_are_added_up_across_batches():
+    groups = [(1.0, 2), (1.0, 2), (1.0, 3), (4.0, 3), (4.0, 3), (4.0, 3), (4.0, None), (None, None), (None, None)]
+    for size in (1, 2, 4, 9):
+        batches = [pa.RecordBatch.from_pydict({
+            "value": pa.array([v for v, _ in part], pa.float64()), "label": pa.array([n for _, n in part], pa.int64()),
+            "weights": pa.array([[1, 10]] * len(part), pa.list_(pa.int32()))}) for part in (groups[i:i + size] for i in range(0, 9, size))]
+        got = [tuple(row.values()) for batch in forest_ops.added_weights(iter(batches)) for row in batch.to_pylist()]
+        assert got == [(1.0, 2, [2, 20]), (1.0, 3, [1, 10]), (4.0, 3, [3, 30]), (4.0, None, [1, 10]), (None, None, [2, 20])]
+
+
 def test_forest_counts_exact_copies_separately(spark):
     train = _rows(spark, [(1, 0)] * 50).withColumn("order_id", F.lit("same"))
     fitted = forest_ops.fit_forest(train, n_trees=30, seed=1, row_key=KEY)
