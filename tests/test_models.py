@@ -5,6 +5,7 @@ import bisect
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -144,6 +145,22 @@ def test_weights_are_added_up_across_batches():
         assert got == [(1.0, 2, [2, 20]), (1.0, 3, [1, 10]), (4.0, 3, [3, 30]), (4.0, None, [1, 10]), (None, None, [2, 20])]
 
 
+def test_scoring_a_range_takes_little_memory():
+    """The arrays of a task that scores a full range with 100 trees stay below 40 MB."""
+    rows, trees = forest_ops.RANGE_ROWS, 100
+    weights = np.random.default_rng(1).poisson(1, rows * trees).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * trees, pa.int32()), pa.array(weights))
+    asked = pa.array(np.arange(rows) / 1.0)
+    batches = [pa.RecordBatch.from_pydict({"part": pa.array([0] * rows, pa.int32()), "value": asked, "label": label, "weights": column})
+               for label, column in ((pa.array(np.arange(rows) % 70), lists), (pa.nulls(rows, pa.int64()), pa.nulls(rows, lists.type)))]
+    none = forest_ops.Leaves(np.zeros(0), np.zeros(0, np.int64), np.zeros((0, trees), np.int32))
+    tracemalloc.start()
+    found = sum(batch.num_rows for batch in forest_ops.nearest_shares(np.zeros(0, np.int32), none, [trees])(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > rows and peak < 40e6
+
+
 def test_forest_counts_exact_copies_separately(spark):
     train = _rows(spark, [(1, 0)] * 50).withColumn("order_id", F.lit("same"))
     fitted = forest_ops.fit_forest(train, n_trees=30, seed=1, row_key=KEY)
