@@ -37,6 +37,27 @@ def test_moment_inverts_the_schedule(spark, schedule):
     assert got == pytest.approx([plain_moment(a, schedule) for a in asked], abs=1e-3)
 
 
+def test_weights_are_relative_to_the_other_sources(spark):
+    docs = documents(spark, [(i, prose(i, 20 + i % 9), "en", "abb"[i % 3]) for i in range(3000)])
+    weights = spark.createDataFrame([("a", 1.0, [3.0, 1.0]), ("b", 1.0, [1.0, 1.0])], "source string, weight double, schedule array<double>")
+    rows = sorted((r for r in mixing.mix(docs, weights, share=0.6).collect() if r.position is not None), key=lambda r: r.position)
+    total, read, by_part = sum(r.size for r in rows), 0, [Counter() for _ in range(10)]
+    for r in rows:
+        assert r.position == pytest.approx(read / total, abs=0.01)  # words are read at an even pace
+        by_part[int(r.position * 10)][r.source] += r.size
+        read += r.size
+    # a's weight falls from 2.9 to 1.1 between the middles of the first and the last tenth, b's stays.
+    first, last = (part["a"] / part["b"] for part in (by_part[0], by_part[-1]))
+    assert first / last == pytest.approx(2.9 / 1.1, rel=0.1)
+
+
+@pytest.mark.parametrize("schedules", [[[1.0, 0.0, 0.0], [1.0, 1.0]], [[0.0, 1.0], [0.0, 0.0, 1.0]]])
+def test_schedules_that_leave_too_little_time(spark, schedules):
+    sources = spark.createDataFrame([("a", 900, schedules[0]), ("b", 100, schedules[1])], "source string, source_taken long, schedule array<double>")
+    for r in mixing.in_relation(sources).collect():
+        assert all(0 <= w < float("inf") for w in r.schedule) and sum(r.schedule) > 0
+
+
 def test_mix_comes_near_targets(spark):
     docs = documents(spark, [(i, prose(i, 20 + i % 60), "en", "abcde"[min(i % 9, 4)]) for i in range(600)])
     plan = mixing.mix(docs, queries.source_weights(docs)).cache()
